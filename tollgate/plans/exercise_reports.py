@@ -1,0 +1,84 @@
+"""Relational report jobs over the city, station and contest tables of a data folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tollgate.operators import quantiles
+from tollgate.operators import relational as ops
+from tollgate.tables import read_table
+
+
+def select_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.select_all(read_table(spark, data_dir, "city"))
+
+
+def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.select_columns(read_table(spark, data_dir, "station"), ("city", "state"))
+
+
+def filter_by_id(spark: SparkSession, data_dir: str, city_id: int = 1661) -> DataFrame:
+    return ops.filter_equals(read_table(spark, data_dir, "city"), "id", city_id)
+
+
+def filter_by_country(spark: SparkSession, data_dir: str, code: str = "JPN") -> DataFrame:
+    return ops.filter_equals(read_table(spark, data_dir, "city"), "countrycode", code)
+
+
+def distinct_even_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.distinct_even_ids(read_table(spark, data_dir, "station"))
+
+
+def vowel_bounded_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.vowel_bounded_names(read_table(spark, data_dir, "station"))
+
+
+def floored_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.floored_average(read_table(spark, data_dir, "city"))
+
+
+def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.duplicate_count(read_table(spark, data_dir, "station"))
+
+
+def value_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.value_range(read_table(spark, data_dir, "city"))
+
+
+def bounding_diagonal(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.bounding_diagonal(read_table(spark, data_dir, "station"))
+
+
+def upper_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quantiles.upper_median(read_table(spark, data_dir, "station"), "lat_n", "median_lat_n")
+
+
+def approx_upper_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quantiles.approx_upper_median(read_table(spark, data_dir, "station"), "lat_n", "median_lat_n")
+
+
+def sorted_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.sorted_names(read_table(spark, data_dir, "hackers"))
+
+
+def shortest_and_longest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.shortest_and_longest(read_table(spark, data_dir, "station"))
+
+
+def cities_in_continent(spark: SparkSession, data_dir: str, continent: str = "Africa") -> DataFrame:
+    return ops.cities_in_continent(read_table(spark, data_dir, "city"), read_table(spark, data_dir, "country"),
+                                   continent)
+
+
+def avg_population_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.avg_population_by_continent(read_table(spark, data_dir, "city"),
+                                           read_table(spark, data_dir, "country"))
+
+
+def full_score_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.full_score_competitors(*(read_table(spark, data_dir, t) for t in
+                                        ("hackers", "submissions", "challenges", "difficulty")))
+
+
+def contest_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.contest_leaderboard(read_table(spark, data_dir, "hackers"), read_table(spark, data_dir, "submissions"))
