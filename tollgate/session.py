@@ -6,6 +6,7 @@ it from the cluster's ``spark.checkpoint.dir`` so every executor sees the same f
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,13 +34,16 @@ def build_session(master: str | None = None, app_name: str = "tollgate",
 def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared checkpoint folder named by the session.
 
-    ``fallback`` is used, and installed on the session, only when the session names
-    none (as in local tests).
+    When the session names none, ``fallback`` is installed; without a fallback a
+    local-mode session (one machine, so a local folder is shared by all tasks) gets a
+    fresh temporary folder, and a cluster session is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if fallback is None:
-            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+            if not spark.sparkContext.master.startswith("local"):
+                raise RuntimeError("spark.checkpoint.dir is not set; jobs need a folder shared by the cluster")
+            fallback = tempfile.mkdtemp(prefix="tollgate-checkpoints-")
         root = fallback
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
