@@ -61,7 +61,7 @@ def test_blocks_keep_first_per_value(spark):
 @pytest.mark.parametrize("largest", [2, 5000])
 def test_allocation_respects_stock(spark, largest):
     rng = random.Random(3)
-    requests = [(i % 4, float(rng.randint(1, 9)), i // 3, i) for i in range(60)]
+    requests = [(i % 4, float(rng.randint(1, 9)), None if i % 11 == 0 else i // 3, i) for i in range(60)]
     stock = {0: 1, 1: largest, 2: None}
     df = spark.createDataFrame(requests, "item int, price double, ts bigint, event_id bigint") \
         .withColumn("ts", F.timestamp_seconds("ts"))
@@ -69,7 +69,8 @@ def test_allocation_respects_stock(spark, largest):
     got = sequences.allocate_stock(df, st).collect()[0]
     filled, revenue = 0, 0.0
     for item, cap in stock.items():
-        mine = sorted((r for r in requests if r[0] == item), key=lambda r: (r[2], r[3]))[: cap or 0]
+        mine = sorted((r for r in requests if r[0] == item),
+                      key=lambda r: (r[2] is None, r[2] or 0, r[3]))[: cap or 0]
         filled += len(mine)
         revenue += sum(r[1] for r in mine)
     assert (got.filled_requests, got.revenue) == (filled, revenue)

@@ -44,6 +44,7 @@ def allocate_stock(requests: DataFrame, stock: DataFrame, item: str = "item", pr
     """Fill one-unit requests in arrival order while each item's stock lasts.
 
     Returns one row: ``filled_requests`` and ``revenue`` (sum of filled prices, 0 if none).
+    Requests without an arrival time are served after all timed ones.
     Only the first ``stock`` requests of an item can be filled. When the largest stock
     is small, the per-item ranking is a top-k that Spark trims inside every map task
     before the shuffle; otherwise requests are numbered through time slices.
@@ -51,11 +52,13 @@ def allocate_stock(requests: DataFrame, stock: DataFrame, item: str = "item", pr
     stock = stock.select(F.col(item), F.coalesce(F.col("stock"), F.lit(0)).alias("_stock"))
     largest = stock.agg(F.max("_stock")).first()[0] or 0
     wanted = requests.join(stock.select(item), item, "left_semi")
+    arrival = [F.col(c).asc_nulls_last() for c in order]
     if largest <= TOP_K_LIMIT:
-        w = Window.partitionBy(item).orderBy(*order)
+        w = Window.partitionBy(item).orderBy(*arrival)
         ranked = wanted.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= F.lit(largest))
     else:
-        ranked = number_rows(wanted, [item], list(order), time_slice(order[0], slice_seconds), "_n")
+        untimed_last = F.coalesce(time_slice(order[0], slice_seconds), F.lit(2 ** 62))
+        ranked = number_rows(wanted, [item], arrival, untimed_last, "_n")
     filled = ranked.join(stock, item, "inner").where(F.col("_n") <= F.col("_stock"))
     return filled.agg(F.count(F.lit(1)).alias("filled_requests"),
                       F.coalesce(F.sum(price), F.lit(0.0)).cast("double").alias("revenue"))
