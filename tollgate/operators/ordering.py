@@ -6,6 +6,9 @@ into consecutive slices by a caller-supplied ``bucket`` column that never decrea
 along the order (for example the minute of a timestamp, or an id divided by a
 width). Each slice is handled by its own window task; a small per-slice total table
 gives every slice the running offset of the slices before it.
+
+The per-slice totals are aggregated from the same shuffle that feeds the windows
+(the data is already clustered by slice), so the input is read and shuffled once.
 """
 
 from __future__ import annotations
@@ -17,25 +20,38 @@ from pyspark.sql import functions as F
 
 _GROUP = "__grp"
 _BUCKET = "__bkt"
+# Rows whose bucket is null (a null order value) form the first slice, matching
+# Spark's ascending order, which puts nulls first.
+_NULL_BUCKET = -(2 ** 63)
 
 
 def _with_slices(df: DataFrame, group_cols: Sequence[str], bucket: Column) -> DataFrame:
     group = F.struct(*[F.col(c) for c in group_cols]) if group_cols else F.lit(0)
-    return df.withColumn(_GROUP, group).withColumn(_BUCKET, bucket)
+    return df.withColumn(_GROUP, group).withColumn(
+        _BUCKET, F.coalesce(bucket.cast("bigint"), F.lit(_NULL_BUCKET)))
 
 
 def running_sum(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str],
-                bucket: Column, value: Column, output: str) -> DataFrame:
+                bucket: Column, value: Column, output: str,
+                totals_from: tuple[DataFrame, Column] | None = None) -> DataFrame:
     """Inclusive running sum of ``value`` within each group, in ``order_cols`` order.
 
     Null groups are groups of their own. ``order_cols`` must order rows within a
-    bucket; ties are numbered in an arbitrary order.
+    bucket; ties are numbered in an arbitrary order. ``totals_from`` may name a
+    cheaper frame and value whose per-slice sums equal those of ``value`` (for
+    example the raw rows with 1 each, when ``df`` holds de-duplicated rows with
+    their multiplicity).
     """
     sliced = _with_slices(df, group_cols, bucket).withColumn("__val", value)
     local_window = (Window.partitionBy(_GROUP, _BUCKET).orderBy(*order_cols)
                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = sliced.withColumn("__local", F.sum("__val").over(local_window))
-    totals = sliced.groupBy(_GROUP, _BUCKET).agg(F.sum("__val").alias("__size"))
+    if totals_from is None:
+        totals = local.groupBy(_GROUP, _BUCKET).agg(F.sum("__val").alias("__size"))
+    else:
+        source, source_value = totals_from
+        totals = (_with_slices(source, group_cols, bucket).groupBy(_GROUP, _BUCKET)
+                  .agg(F.sum(source_value).alias("__size")))
     earlier = (Window.partitionBy(_GROUP).orderBy(_BUCKET)
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(_GROUP, _BUCKET,
@@ -61,8 +77,7 @@ def previous_value(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     w = Window.partitionBy(_GROUP, _BUCKET).orderBy(*order_cols)
     local = (sliced.withColumn("__pos", F.row_number().over(w))
              .withColumn("__lag", F.lag(value).over(w)))
-    order_key = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_cols])
-    last = sliced.groupBy(_GROUP, _BUCKET).agg(F.max_by(F.col(value), order_key).alias("__last"))
+    last = local.groupBy(_GROUP, _BUCKET).agg(F.max_by(F.col(value), F.col("__pos")).alias("__last"))
     by_bucket = Window.partitionBy(_GROUP).orderBy(_BUCKET)
     carried = last.select(_GROUP, _BUCKET,
                           F.lag("__last").over(by_bucket).alias("__carry"),
