@@ -36,6 +36,8 @@ CASES = {
     "trip_summary": S.TRIP_SUMMARY_SQL,
     "calendar_flags": S.CALENDAR_FLAGS_SQL,
     "sample_hit_probability": S.SAMPLE_HIT_PROBABILITY_SQL,
+    "trip_quality_report": S.TRIP_QUALITY_REPORT_SQL,
+    "dedupe_trip_records": S.DEDUPE_TRIP_RECORDS_SQL,
 }
 
 
@@ -45,7 +47,8 @@ def test_report_matches_sql(spark, sf_dir, check_sql, name):
 
 
 @pytest.mark.parametrize("name", ["vendor_market_share", "running_payment_count", "top_routes", "trip_summary",
-                                  "sample_hit_probability", "calendar_flags"])
+                                  "sample_hit_probability", "calendar_flags", "trip_quality_report",
+                                  "dedupe_trip_records"])
 def test_report_on_odd_rows(spark, odd_dir, check_sql, name):
     check_sql(getattr(jobs, name)(spark, odd_dir), CASES[name], odd_dir)
 

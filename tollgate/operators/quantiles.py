@@ -3,11 +3,14 @@
 ``percentile_disc`` and ``median`` keep every value of a group in one buffer. The
 exact statistic here narrows the value range with histogram passes instead: each
 pass is a distributed aggregation that returns only ``bins`` counts, so only bin
-boundaries and counts reach the driver, never values.
+boundaries and counts reach the driver, never values. The single projected column
+is kept in memory (spilling to disk) across the passes; a lost block is recomputed
+from the scan.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,20 +28,24 @@ def _range_stats(values: DataFrame, lo: float, hi: float, bins: int) -> list:
 def kth_smallest(values: DataFrame, column: str, rank: int, bins: int = 1024, max_passes: int = 200):
     """The value at zero-based ``rank`` of the non-null column sorted ascending."""
     v = values.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    first = v.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()[0]
-    if first.n == 0 or rank >= first.n or rank < 0:
-        return None
-    lo, hi, r = first.lo, first.hi, rank
-    for _ in range(max_passes):
-        if lo == hi:
-            return lo
-        seen = 0
-        for row in _range_stats(v, lo, hi, bins):
-            if r < seen + row.n:
-                lo, hi, r = row.lo, row.hi, r - seen
-                break
-            seen += row.n
-    return v.where(F.col("v").between(lo, hi)).orderBy("v").offset(r).limit(1).collect()[0].v
+    v = v.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        first = v.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()[0]
+        if first.n == 0 or rank >= first.n or rank < 0:
+            return None
+        lo, hi, r = first.lo, first.hi, rank
+        for _ in range(max_passes):
+            if lo == hi:
+                return lo
+            seen = 0
+            for row in _range_stats(v, lo, hi, bins):
+                if r < seen + row.n:
+                    lo, hi, r = row.lo, row.hi, r - seen
+                    break
+                seen += row.n
+        return v.where(F.col("v").between(lo, hi)).orderBy("v").offset(r).limit(1).collect()[0].v
+    finally:
+        v.unpersist()
 
 
 def upper_median(values: DataFrame, column: str, output: str, digits: int = 4) -> DataFrame:

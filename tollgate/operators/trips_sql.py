@@ -198,3 +198,40 @@ SELECT PULocationID, n, m,
          AS probability
 FROM g
 """
+
+TRIP_QUALITY_REPORT_SQL = """
+WITH c AS (
+  SELECT count(*) AS records,
+         count(*) FILTER (WHERE NOT coalesce(fare_amount >= 0, false)) AS negative_or_missing_fare,
+         count(*) FILTER (WHERE NOT coalesce(passenger_count > 0, false)) AS no_passengers,
+         count(*) FILTER (WHERE NOT coalesce(trip_distance > 0, false)) AS no_distance,
+         count(*) FILTER (WHERE tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL) AS missing_time,
+         count(*) FILTER (WHERE coalesce(tpep_dropoff_datetime <= tpep_pickup_datetime, false))
+           AS dropoff_not_after_pickup,
+         count(*) FILTER (WHERE NOT coalesce(tpep_pickup_datetime >= TIMESTAMP '2020-01-01'
+                                             AND tpep_pickup_datetime < TIMESTAMP '2020-02-01', false))
+           AS pickup_outside_month,
+         count(*) - count(DISTINCT trip_id) AS repeated_copies,
+         count(*) FILTER (WHERE NOT coalesce(fare_amount >= 0 AND passenger_count > 0 AND trip_distance > 0
+                                             AND tpep_pickup_datetime IS NOT NULL
+                                             AND tpep_dropoff_datetime IS NOT NULL, false)) AS fails_cleaning
+  FROM trips)
+SELECT 'negative_or_missing_fare' AS problem, negative_or_missing_fare AS affected, records FROM c
+UNION ALL SELECT 'no_passengers', no_passengers, records FROM c
+UNION ALL SELECT 'no_distance', no_distance, records FROM c
+UNION ALL SELECT 'missing_time', missing_time, records FROM c
+UNION ALL SELECT 'dropoff_not_after_pickup', dropoff_not_after_pickup, records FROM c
+UNION ALL SELECT 'pickup_outside_month', pickup_outside_month, records FROM c
+UNION ALL SELECT 'repeated_copies', repeated_copies, records FROM c
+UNION ALL SELECT 'fails_cleaning', fails_cleaning, records FROM c
+"""
+
+DEDUPE_TRIP_RECORDS_SQL = """
+SELECT DISTINCT ON (trip_id) * FROM trips
+ORDER BY trip_id, VendorID DESC NULLS LAST, tpep_pickup_datetime DESC NULLS LAST,
+         tpep_dropoff_datetime DESC NULLS LAST, passenger_count DESC NULLS LAST, trip_distance DESC NULLS LAST,
+         RatecodeID DESC NULLS LAST, store_and_fwd_flag DESC NULLS LAST, PULocationID DESC NULLS LAST,
+         DOLocationID DESC NULLS LAST, payment_type DESC NULLS LAST, fare_amount DESC NULLS LAST,
+         extra DESC NULLS LAST, mta_tax DESC NULLS LAST, tip_amount DESC NULLS LAST, tolls_amount DESC NULLS LAST,
+         improvement_surcharge DESC NULLS LAST, total_amount DESC NULLS LAST
+"""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tollgate.operators import trip_quality
 from tollgate.operators import trips as ops
 from tollgate.tables import read_table
 
@@ -110,3 +111,11 @@ def calendar_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_hit_probability(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     return ops.sample_hit_probability(load_trips(spark, data_dir), k)
+
+
+def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trip_quality.trip_quality_report(load_trips(spark, data_dir))
+
+
+def dedupe_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trip_quality.dedupe_trip_records(load_trips(spark, data_dir))
