@@ -152,3 +152,12 @@ def test_jdbc_read_partitioned_and_append(spark, sf_dir, derby):
     assert_same_rows(subset, _rows(orders.where(F.col("amount") > 100).select("order_id", "user_id", "amount")))
     db.append_jdbc(orders, url, '"orders"', properties=props)
     assert db.read_table(spark, namespace, "orders").count() == 2 * orders.count()
+
+
+def test_sql_over_view(spark, sf_dir, check_sql):
+    from tollgate.operators.trips_sql import CLEANED_QUALITY_CHECK_SQL
+    from tollgate.plans.table_jobs import sql_over_view
+
+    check_sql(sql_over_view(spark, sf_dir), CLEANED_QUALITY_CHECK_SQL, sf_dir)
+    top = sql_over_view(spark, sf_dir, "SELECT VendorID, count(*) AS n FROM taxi_data GROUP BY VendorID")
+    assert sum(r.n for r in top.collect()) == spark.table("taxi_data").count()

@@ -17,6 +17,17 @@ from tollgate.sources.tables import describe_columns, preview_rows, write_extern
 from tollgate.tables import read_table
 
 PUBLISHED_TABLE = "nyc_taxi_data"
+TRIPS_VIEW = "taxi_data"
+
+# Spark SQL run over the trips view by default: the table's quality check.
+VIEW_QUALITY_SQL = f"""
+SELECT COUNT(*) AS total_records,
+       COUNT(DISTINCT VendorID) AS unique_vendors,
+       MIN(tpep_pickup_datetime) AS earliest_trip,
+       MAX(tpep_pickup_datetime) AS latest_trip,
+       AVG(Revenue) AS avg_revenue
+FROM {TRIPS_VIEW}
+"""
 
 
 def _publish(spark: SparkSession, data_dir: str) -> trip_analysis.TripAnalysis:
@@ -45,6 +56,12 @@ def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_columns(spark, PUBLISHED_TABLE)
 
 
+def sql_over_view(spark: SparkSession, data_dir: str, statement: str = VIEW_QUALITY_SQL) -> DataFrame:
+    """Expose cleaned trips with Revenue as the SQL view ``taxi_data`` and run ``statement``."""
+    trip_ops.prepare_trips(read_table(spark, data_dir, "trips")).createOrReplaceTempView(TRIPS_VIEW)
+    return spark.sql(statement)
+
+
 def sink_external_table(spark: SparkSession, data_dir: str, table_name: str = "trips_external") -> DataFrame:
     """Write trips as an external Parquet table twice; the second write replaces the first."""
     path = work_folder(spark, "external-trips")
