@@ -192,3 +192,25 @@ def test_retry_policy_gives_up(spark):
     with pytest.raises(RuntimeError):
         imports.with_retries(always_fails, retries=3, interval_seconds=30, failure_wait_seconds=5, sleep=waits.append)
     assert len(calls) == 4 and waits == [30, 30, 30, 5]
+
+
+def test_jdbc_incremental_is_exactly_once(spark, tmp_path):
+    from tollgate.sources import databases as db
+
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", "preferTimestampNTZ": "true"}
+    t = dt.datetime(2020, 1, 10, 8, 30, 0, 123456)
+    control = str(tmp_path / "control")
+    source = _orders(spark, [(1, 1.0, t), (2, 2.0, t + dt.timedelta(hours=1)), (3, 3.0, None)])
+    source.limit(0).write.jdbc(url, '"orders"', properties=props)
+    with pytest.raises(incremental.InterruptedLoad):
+        incremental.incremental_load_jdbc(spark, source, "orders", url, '"orders"', control, properties=props,
+                                          fail_before_commit=True)
+    incremental.incremental_load_jdbc(spark, source, "orders", url, '"orders"', control, properties=props)
+    incremental.incremental_load_jdbc(spark, source, "orders", url, '"orders"', control, properties=props)
+    back = spark.read.jdbc(url, '"orders"', properties=props)
+    assert sorted(r.order_id for r in back.collect()) == [1, 2]
+    tables = spark.read.jdbc(url, "(SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T') t",
+                             properties=props).collect()
+    assert [r[0] for r in tables] == ["orders"]
+    assert db.quote_identifier(spark, url, "x") == '"x"'
