@@ -140,11 +140,13 @@ def test_wrap_matches_brute_force(spark, width):
     assert re.compile(wrap_pattern(5).replace("(?U)", ""))
 
 
-def test_wrap_documents_table(spark, sf_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_wrap_documents_table(spark, sf_dir, odd_dir, folder):
     import duckdb
 
-    got = jobs.wrap_documents(spark, sf_dir)
-    docs = dict(duckdb.sql(f"SELECT doc_id, text FROM '{sf_dir}/documents.parquet'").fetchall())
+    data = sf_dir if folder == "sf0.01" else odd_dir
+    got = jobs.wrap_documents(spark, data)
+    docs = dict(duckdb.sql(f"SELECT doc_id, text FROM '{data}/documents.parquet'").fetchall())
     lines = {}
     for r in got.collect():
         lines.setdefault(r.doc_id, []).append((r.line_no, r.line))

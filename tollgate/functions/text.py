@@ -18,7 +18,7 @@ def capitalize_words(text: Column | str) -> Column:
 def collapse_whitespace(text: Column | str) -> Column:
     """Trim and collapse every run of (Unicode) white space to one space."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.regexp_replace(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " ")
+    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
 
 
 def wrap_pattern(width: int) -> str:

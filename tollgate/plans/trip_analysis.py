@@ -7,6 +7,7 @@ from a published table read its Parquet files, not the original CSV.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,12 +29,22 @@ class TripAnalysis:
     reports: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def write_reports(reports: dict[str, DataFrame], out_dir: str | None) -> None:
+def write_reports(reports: dict[str, DataFrame], out_dir: str | None, parallel: int = 4) -> None:
+    """Write each report to ``<out_dir>/<name>``.
+
+    The reports are independent Spark jobs, so up to ``parallel`` of them are
+    submitted at once and share the cluster instead of queueing behind each other.
+    """
     if out_dir is None:
         return
-    for name, report in reports.items():
+
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, report = item
         report.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
 
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(write, reports.items()))
+
 
 def core_reports(trips: DataFrame, target_date: str = "2020-01-15", recent_seconds: int = 10) -> dict[str, DataFrame]:
     """The six reports of the main trip analysis, over cleaned trips with Revenue."""
