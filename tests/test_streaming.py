@@ -73,3 +73,18 @@ def test_fare_stream_equals_batch_after_restart(spark, tmp_path, sf_dir):
         trip_stream.run_fare_by_vendor(spark, source, trips.schema, target, ckpt)
     expected = trip_ops.fare_by_vendor(trip_ops.clean_trips(trips))
     assert_same_rows(spark.read.parquet(target), [tuple(r) for r in expected.collect()])
+
+
+def test_timer_mode_refresh_picks_up_arrivals(spark, tmp_path, sf_dir):
+    orders = read_table(spark, sf_dir, "shop_orders")
+    source, target, ckpt = (str(tmp_path / p) for p in ("src", "tgt", "ckpt"))
+    orders.where(F.col("order_id") % 2 == 0).write.mode("append").parquet(source)
+    query = periodic_refresh.refresh_from_source(spark, source, orders.schema, target, ckpt, once=False,
+                                                 interval="1 second")
+    try:
+        query.processAllAvailable()
+        orders.where(F.col("order_id") % 2 == 1).write.mode("append").parquet(source)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(periodic_refresh.refreshed_rows(spark, target, orders.schema), [tuple(r) for r in orders.collect()])

@@ -16,11 +16,17 @@ def trigger_interval(schedule: str = "minutes", minutes: int = 30) -> str:
 
 
 def refresh_from_source(spark: SparkSession, source: str, schema: StructType, target: str, checkpoint: str,
-                        once: bool = True, schedule: str = "minutes", minutes: int = 30):
-    """Each trigger appends the source rows that arrived since the previous one."""
+                        once: bool = True, schedule: str = "minutes", minutes: int = 30,
+                        interval: str | None = None):
+    """Each trigger appends the source rows that arrived since the previous one.
+
+    The timer is ``schedule`` ('minutes' every ``minutes``, 'hourly' or 'daily'), or
+    any Spark interval string given as ``interval``; ``once`` processes what is
+    available and stops.
+    """
     stream = spark.readStream.schema(schema).parquet(source)
     builder = stream.writeStream.foreachBatch(batch_writer(target)).option("checkpointLocation", checkpoint)
-    return run(builder, once, trigger_interval(schedule, minutes))
+    return run(builder, once, interval or trigger_interval(schedule, minutes))
 
 
 def refreshed_rows(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
