@@ -48,3 +48,19 @@ def test_previous_value_crosses_slices(spark, rows, width):
     for g, seq in _ordered(rows).items():
         for i, (o, v) in enumerate(seq):
             assert got[(g, o)] == ((seq[i - 1][1] if i else None), i == 0)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.sampled_from([None, 1, 2]), st.integers(-60, 60), st.sampled_from([None, 0, 1])),
+                min_size=1, max_size=40, unique_by=lambda r: (r[0], r[1])), st.integers(1, 20))
+def test_run_numbers_match_brute_force(spark, rows, width):
+    from tollgate.operators.ordering import number_runs
+
+    df = _frame(spark, rows)
+    got = {(r.g, r.o): r.run for r in number_runs(df, ["g"], ["o"], id_slice("o", width), "v", "run").collect()}
+    for g, seq in _ordered(rows).items():
+        run = 0
+        for i, (o, v) in enumerate(seq):
+            if i == 0 or seq[i - 1][1] != v:
+                run += 1
+            assert got[(g, o)] == run

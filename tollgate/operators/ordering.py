@@ -98,3 +98,35 @@ def time_slice(ts: str, seconds: int = 60) -> Column:
 def id_slice(col: str, width: int = 100_000) -> Column:
     """Bucket for integer orders: consecutive ranges of ``width`` ids."""
     return F.floor(F.col(col) / width)
+
+
+def number_runs(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str],
+                bucket: Column, value: str, output: str) -> DataFrame:
+    """Number maximal runs of equal ``value`` (nulls equal each other) within each group.
+
+    One shuffle by slice: a window per slice counts value changes inside the slice;
+    a small per-slice summary (first and last value, changes, rows) gives each slice
+    the runs that started before it and whether its first row continues the previous
+    slice's last run.
+    """
+    sliced = _with_slices(df, group_cols, bucket)
+    w = Window.partitionBy(_GROUP, _BUCKET).orderBy(*order_cols)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    changed = (F.row_number().over(w) > 1) & ~F.col(value).eqNullSafe(F.lag(value).over(w))
+    local = (sliced.withColumn("__pos", F.row_number().over(w))
+             .withColumn("__changes", F.sum(changed.cast("bigint")).over(running)))
+    summary = local.groupBy(_GROUP, _BUCKET).agg(
+        F.max_by(F.struct(F.col(value).alias("v")), F.col("__pos")).alias("__last"),
+        F.min_by(F.struct(F.col(value).alias("v")), F.col("__pos")).alias("__first"),
+        F.max("__changes").alias("__inside"))
+    by_bucket = Window.partitionBy(_GROUP).orderBy(_BUCKET)
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.withColumn("__prev_last", F.lag("__last").over(by_bucket)).withColumn(
+        "__opens", (F.col("__prev_last").isNull() | ~F.col("__first.v").eqNullSafe(F.col("__prev_last.v")))
+        .cast("bigint"))
+    offsets = carried.select(
+        _GROUP, _BUCKET, "__opens",
+        F.coalesce(F.sum(F.col("__opens") + F.col("__inside")).over(earlier), F.lit(0)).alias("__before"))
+    joined = local.join(offsets, [_GROUP, _BUCKET], "inner")
+    return joined.withColumn(output, F.col("__before") + F.col("__opens") + F.col("__changes")).drop(
+        _GROUP, _BUCKET, "__pos", "__changes", "__opens", "__before")

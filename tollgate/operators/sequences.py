@@ -9,16 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollgate.operators.ordering import id_slice, number_rows, previous_value, running_sum, time_slice
+from tollgate.operators.ordering import id_slice, number_rows, number_runs, time_slice
 
 
 def run_lengths(rows: DataFrame, key: str = "hacker_id", order: str = "submission_id",
                 value: str = "challenge_id", slice_width: int = 100_000) -> DataFrame:
     """Collapse consecutive equal values per key into (run_no, value, run_length) runs."""
-    bucket = id_slice(order, slice_width)
-    prev = previous_value(rows.select(key, order, value), [key], [order], bucket, value, "_prev", "_first")
-    starts = prev.withColumn("_start", (F.col("_first") | ~F.col(value).eqNullSafe(F.col("_prev"))).cast("bigint"))
-    numbered = running_sum(starts, [key], [order], id_slice(order, slice_width), F.col("_start"), "run_no")
+    numbered = number_runs(rows.select(key, order, value), [key], [order], id_slice(order, slice_width), value,
+                           "run_no")
     return (numbered.groupBy(key, "run_no")
             .agg(F.first(value).alias(value), F.count(F.lit(1)).alias("run_length"))
             .select(key, F.col("run_no").cast("int").alias("run_no"), value, "run_length"))
