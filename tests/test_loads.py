@@ -214,3 +214,11 @@ def test_jdbc_incremental_is_exactly_once(spark, tmp_path):
                              properties=props).collect()
     assert [r[0] for r in tables] == ["orders"]
     assert db.quote_identifier(spark, url, "x") == '"x"'
+
+
+def test_landing_names_with_glob_characters(spark, tmp_path):
+    root = str(tmp_path / "zone")
+    _write(root, "cust/CUST_MSTR_20200105.csv", CUST + "1,A,a@x,1,C,K,active\n")
+    _write(root, "cust[old]/CUST_MSTR_20200106.csv", CUST + "2,B,b@x,1,C,K,active\n")
+    rows, _ = landing_zone.load_dated_target(spark, root, "CUST_MSTR")
+    assert sorted(r.CustomerID for r in rows.collect()) == ["1", "2"]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.session import checkpoint_root
-from tollgate.sources.csv import read_csv_text
+from tollgate.sources.csv import literal_path, read_csv_text
 from tollgate.sources.landing import file_name, list_files, name_date_text, parse_name_date, route_files
 from tollgate.sources.tables import truncate_and_load
 
@@ -50,7 +50,7 @@ def dated_files(files: DataFrame, layout: TargetLayout) -> DataFrame:
 
 def read_landed(spark: SparkSession, root: str, paths: Sequence[str], layout: TargetLayout) -> DataFrame:
     """Rows of the given files, text as written, plus FileDate (and DateKey) from each name."""
-    full = [f"{root.rstrip('/')}/{p}" for p in paths]
+    full = [literal_path(f"{root.rstrip('/')}/{p}") for p in paths]
     rows = read_csv_text(spark, full, layout.columns, recursive=False, glob=None)
     if layout.date_separator is None:
         return rows

@@ -44,6 +44,14 @@ TRIP_SCHEMA = StructType([
 TRIP_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
+GLOB_CHARACTERS = "[]{}*?\\"
+
+
+def literal_path(path: str) -> str:
+    """Escape glob characters so Spark reads a file whose name contains them as is."""
+    return "".join("\\" + ch if ch in GLOB_CHARACTERS else ch for ch in path)
+
+
 def _paths(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tollgate.sources.csv import read_csv_text
+from tollgate.sources.csv import literal_path, read_csv_text
 from tollgate.sources.landing import list_files, qualified_root
 
 FILE_KEY = "file_key"
@@ -41,7 +41,8 @@ def reload_changed_files(spark: SparkSession, root: str, columns: Sequence[str],
     paths = [r.file_path for r in changed.select("file_path").collect()]
     if paths:
         prefix = root.rstrip("/")
-        rows = read_csv_text(spark, [f"{prefix}/{p}" for p in paths], columns, recursive=False, glob=None)
+        rows = read_csv_text(spark, [literal_path(f"{prefix}/{p}") for p in paths], columns, recursive=False,
+                             glob=None)
         qualified = qualified_root(spark, root) + "/"
         rows = rows.withColumn("file_path", F.expr(f"substring(_metadata.file_path, {len(qualified) + 1})"))
         rows = rows.withColumn(FILE_KEY, F.sha2(F.col("file_path"), 256))
