@@ -6,6 +6,8 @@ import random
 import re
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tollgate.functions.text import wrap_pattern
@@ -170,3 +172,32 @@ def test_flatten_structs(spark):
     clash = spark.createDataFrame([(1, (5,))], "s_k int, s struct<k:bigint>")
     with pytest.raises(ValueError):
         structs.flatten_structs(clash)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(0, 3), st.sampled_from("xyz")), min_size=1, max_size=60), st.integers(1, 9))
+def test_run_lengths_add_up_to_row_counts(spark, rows, width):
+    df = spark.createDataFrame([(h, i, v) for i, (h, v) in enumerate(rows)],
+                               "hacker_id bigint, submission_id bigint, challenge_id string")
+    runs = sequences.run_lengths(df, slice_width=width).collect()
+    per_hacker = {}
+    for r in runs:
+        per_hacker[r.hacker_id] = per_hacker.get(r.hacker_id, 0) + r.run_length
+    expected = {}
+    for h, _ in rows:
+        expected[h] = expected.get(h, 0) + 1
+    assert per_hacker == expected
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 30)), min_size=1, max_size=60),
+       st.dictionaries(st.integers(0, 5), st.one_of(st.none(), st.integers(0, 6)), max_size=6))
+def test_allocation_never_exceeds_stock(spark, requests, stock):
+    df = spark.createDataFrame([(item, 1.0, t, i) for i, (item, t) in enumerate(requests)],
+                               "item int, price double, ts bigint, event_id bigint") \
+        .withColumn("ts", F.timestamp_seconds("ts"))
+    st_df = spark.createDataFrame(list(stock.items()) or [(99, 0)], "item int, stock int")
+    got = sequences.allocate_stock(df, st_df).collect()[0]
+    bound = sum(min(stock.get(item) or 0, sum(1 for it, _ in requests if it == item))
+                for item in {it for it, _ in requests} if item in stock)
+    assert got.filled_requests == bound and got.revenue == float(bound)
