@@ -60,3 +60,14 @@ def test_allocation_trims_requests_before_the_shuffle(spark):
 def test_latest_pickup_stays_in_the_plan(spark, sf_dir):
     plan = plan_text(trip_reports.recent_pickups(spark, sf_dir))
     assert "Subquery" in plan
+
+
+def test_incremental_range_reaches_the_scan(spark, sf_dir):
+    import datetime as dt
+
+    from tollgate.plans.incremental import changed_rows
+    from tollgate.tables import read_table
+
+    rows = changed_rows(read_table(spark, sf_dir, "shop_orders"), dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 16))
+    plan = plan_text(rows)
+    assert "GreaterThan(LastModifiedDate,2020-01-01" in plan and "LessThanOrEqual(LastModifiedDate,2020-01-16" in plan
