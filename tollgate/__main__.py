@@ -32,6 +32,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run ``list`` or ``run``; returns the exit status."""
     parser = argparse.ArgumentParser(prog="tollgate")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list")

@@ -18,4 +18,5 @@ def last_weekday_of_month(date: Column | str, weekday: str) -> Column:
 
 
 def last_saturday_of_month(date: Column | str) -> Column:
+    """The last Saturday of the date's month."""
     return last_weekday_of_month(date, "SAT")

@@ -67,10 +67,12 @@ def distance_bucket(distance: Column | str = "trip_distance", bands=DISTANCE_BAN
 
 
 def pickup_date_text(ts: str = "tpep_pickup_datetime") -> Column:
+    """Pickup date as yyyy-MM-dd text (no time zone)."""
     return F.date_format(F.col(ts), "yyyy-MM-dd")
 
 
 def pickup_hour(ts: str = "tpep_pickup_datetime") -> Column:
+    """Pickup hour of day, 0-23."""
     return F.hour(F.col(ts))
 
 

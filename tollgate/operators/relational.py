@@ -14,10 +14,12 @@ VOWEL_BOUNDED = r"(?s)^[aeiouAEIOU](.*[aeiouAEIOU])?$"
 
 
 def select_all(table: DataFrame) -> DataFrame:
+    """Every row with every column, unchanged."""
     return table.select("*")
 
 
 def select_columns(table: DataFrame, columns=("city", "state")) -> DataFrame:
+    """Every row with only the named columns; duplicates kept."""
     return table.select(*columns)
 
 
@@ -27,6 +29,7 @@ def filter_equals(table: DataFrame, column: str, value) -> DataFrame:
 
 
 def distinct_even_ids(station: DataFrame, id_col: str = "id", value_col: str = "city") -> DataFrame:
+    """Distinct values of rows whose id is even; null is one value."""
     return station.where(F.col(id_col) % 2 == 0).select(value_col).distinct()
 
 
@@ -36,14 +39,17 @@ def vowel_bounded_names(station: DataFrame, column: str = "city") -> DataFrame:
 
 
 def floored_average(table: DataFrame, column: str = "population", output: str = "avg_population") -> DataFrame:
+    """One row: the floor of the mean of the non-null values."""
     return table.agg(F.floor(F.avg(column)).cast("bigint").alias(output))
 
 
 def duplicate_count(table: DataFrame, column: str = "city") -> DataFrame:
+    """One row: non-null count minus distinct count (exact comparison)."""
     return table.agg((F.count(column) - F.count_distinct(column)).alias("duplicate_count"))
 
 
 def value_range(table: DataFrame, column: str = "population", output: str = "population_range") -> DataFrame:
+    """One row: largest minus smallest non-null value."""
     return table.agg((F.max(column) - F.min(column)).alias(output))
 
 
@@ -75,11 +81,13 @@ def shortest_and_longest(station: DataFrame, column: str = "city") -> DataFrame:
 
 
 def cities_in_continent(city: DataFrame, country: DataFrame, continent: str = "Africa") -> DataFrame:
+    """Names of cities whose country lies on ``continent`` (exact match); repeats kept."""
     codes = country.where(F.col("continent") == continent).select(F.col("code").alias("countrycode"))
     return city.join(codes, "countrycode", "left_semi").select("name")
 
 
 def avg_population_by_continent(city: DataFrame, country: DataFrame) -> DataFrame:
+    """Floor of the mean population per continent of matched countries."""
     matched = city.join(country.select(F.col("code").alias("countrycode"), "continent"), "countrycode", "inner")
     return matched.groupBy("continent").agg(F.floor(F.avg("population")).cast("bigint").alias("avg_population"))
 

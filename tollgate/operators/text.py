@@ -11,6 +11,7 @@ from tollgate.functions.text import capitalize_words, wrapped_lines
 
 def capitalize_names(rows: DataFrame, key: str = "hacker_id", column: str = "name",
                      output: str = "capitalized") -> DataFrame:
+    """Add the capitalised form of a name column (space-separated words)."""
     return rows.select(key, column, capitalize_words(column).alias(output))
 
 

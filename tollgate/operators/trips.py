@@ -39,6 +39,7 @@ def add_revenue(trips: DataFrame) -> DataFrame:
 
 
 def prepare_trips(trips: DataFrame, check_timestamps: bool = True) -> DataFrame:
+    """Cleaned trips with ``Revenue`` added."""
     return add_revenue(clean_trips(trips, check_timestamps))
 
 
@@ -48,12 +49,14 @@ def _ts_literal(df: DataFrame, column: str, text: str) -> Column:
 
 
 def passengers_by_area(trips: DataFrame) -> DataFrame:
+    """Total passengers per pickup zone, largest first."""
     return (trips.groupBy("PULocationID")
             .agg(F.sum("passenger_count").cast("bigint").alias("total_passengers"))
             .orderBy(F.desc("total_passengers"), F.asc_nulls_last("PULocationID")))
 
 
 def fare_by_vendor(trips: DataFrame) -> DataFrame:
+    """Mean fare, mean total amount and trip count per vendor, by vendor id."""
     return (trips.groupBy("VendorID")
             .agg(F.avg("fare_amount").alias("avg_fare"),
                  F.avg("total_amount").alias("avg_total_earning"),
@@ -110,6 +113,7 @@ def top_vendors_on_date(trips: DataFrame, target_date: str = "2020-01-15", k: in
 
 
 def top_routes(trips: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` directed (pickup, dropoff) routes with the most passengers."""
     return (trips.groupBy("PULocationID", "DOLocationID")
             .agg(F.sum("passenger_count").cast("bigint").alias("total_passengers"),
                  F.count(F.lit(1)).alias("trip_count"),
@@ -136,6 +140,7 @@ def recent_pickups(trips: DataFrame, seconds: int = 10, k: int = 10) -> DataFram
 
 
 def revenue_trend(trips: DataFrame) -> DataFrame:
+    """Revenue, trips and mean revenue per pickup date and hour."""
     return (trips.groupBy(pickup_date_text().alias("pickup_date"), pickup_hour().alias("pickup_hour"))
             .agg(F.sum("Revenue").alias("hourly_revenue"),
                  F.count(F.lit(1)).alias("trip_count"),
@@ -165,6 +170,7 @@ def vendor_market_share(trips: DataFrame) -> DataFrame:
 
 
 def peak_hours(trips: DataFrame) -> DataFrame:
+    """Trips, passengers, mean revenue and mean distance per pickup hour."""
     return (trips.groupBy(pickup_hour().alias("pickup_hour"))
             .agg(F.count(F.lit(1)).alias("trip_count"),
                  F.sum("passenger_count").cast("bigint").alias("total_passengers"),
@@ -183,10 +189,12 @@ def _hotspots(trips: DataFrame, zone: str, prefix: str, suffix: str, k: int) ->
 
 
 def pickup_hotspots(trips: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` pickup zones with the most trips."""
     return _hotspots(trips, "PULocationID", "pickup", "from_location", k)
 
 
 def dropoff_hotspots(trips: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` dropoff zones with the most trips."""
     return _hotspots(trips, "DOLocationID", "dropoff", "to_location", k)
 
 
@@ -204,14 +212,17 @@ def payment_type_stats(trips: DataFrame) -> DataFrame:
 
 
 def payment_labels(trips: DataFrame) -> DataFrame:
+    """Each trip's payment type with its description."""
     return trips.select("trip_id", "payment_type", payment_description().alias("payment_description"))
 
 
 def distance_buckets(trips: DataFrame) -> DataFrame:
+    """Each trip's distance band (inclusive upper bounds)."""
     return trips.select("trip_id", "trip_distance", distance_bucket().alias("distance_bucket"))
 
 
 def distance_bucket_stats(trips: DataFrame) -> DataFrame:
+    """Trips, mean revenue, fare and tip, and distance range per distance band."""
     return (trips.groupBy(distance_bucket().alias("distance_bucket"))
             .agg(F.count(F.lit(1)).alias("trip_count"),
                  F.avg("Revenue").alias("avg_revenue"),
@@ -233,6 +244,7 @@ def surge_by_time(trips: DataFrame) -> DataFrame:
 
 
 def passenger_group_stats(trips: DataFrame) -> DataFrame:
+    """Trips, revenue, distance, tips and revenue per passenger per passenger count."""
     return (trips.groupBy("passenger_count")
             .agg(F.count(F.lit(1)).alias("trip_count"),
                  F.sum("Revenue").alias("total_revenue"),

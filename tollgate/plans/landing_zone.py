@@ -62,6 +62,7 @@ def read_landed(spark: SparkSession, root: str, paths: Sequence[str], layout: Ta
 
 
 def landed_schema(layout: TargetLayout) -> str:
+    """DDL-style schema of a target's rows: its columns plus the name-date columns."""
     extra = []
     if layout.date_separator is not None:
         extra.append("FileDate")

@@ -41,6 +41,7 @@ def publish_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row quality check of the published trip table."""
     return _publish(spark, data_dir).reports["quality"]
 
 
@@ -81,6 +82,7 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export shop orders to CSV twice (the rerun replaces the first) and read the export back."""
     orders = _orders(spark, data_dir)
     out = work_folder(spark, "exports")
     exports.export_csv(orders, out, "shop_orders")
@@ -89,18 +91,21 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export shop orders to Parquet twice and read the export back."""
     out = work_folder(spark, "exports")
     exports.export_parquet(_orders(spark, data_dir), out, "shop_orders")
     return spark.read.parquet(exports.export_parquet(_orders(spark, data_dir), out, "shop_orders"))
 
 
 def export_avro(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export shop orders to Avro twice and read the export back."""
     out = work_folder(spark, "exports")
     exports.export_avro(_orders(spark, data_dir), out, "shop_orders")
     return exports.read_avro(spark, exports.export_avro(_orders(spark, data_dir), out, "shop_orders"))
 
 
 def export_all_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export shop orders to CSV, Parquet and Avro; return the manifest."""
     return exports.export_all_formats(_orders(spark, data_dir), work_folder(spark, "exports"), "shop_orders")
 
 

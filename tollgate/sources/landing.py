@@ -53,6 +53,7 @@ def list_files(spark: SparkSession, root: str, glob: str | None = None) -> DataF
 
 
 def file_name(path: Column | str) -> Column:
+    """The part of a path after its last '/'."""
     path = F.col(path) if isinstance(path, str) else path
     return F.regexp_extract(path, r"([^/]*)$", 1)
 

@@ -52,6 +52,7 @@ def reload_changed_files(spark: SparkSession, root: str, columns: Sequence[str],
 
 
 def loaded_rows(spark: SparkSession, target: str, columns: Sequence[str]) -> DataFrame:
+    """Rows loaded into ``target`` so far, with their file paths."""
     schema = ", ".join(["file_path string", *[f"{c} string" for c in columns]])
     try:
         return spark.read.parquet(target).drop(FILE_KEY).select("file_path", *columns)

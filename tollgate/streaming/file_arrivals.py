@@ -14,6 +14,7 @@ NO_AGE_LIMIT = "3650000d"
 
 
 def text_schema(columns: Sequence[str]) -> StructType:
+    """A schema of text columns."""
     return StructType([StructField(c, StringType()) for c in columns])
 
 
@@ -41,4 +42,5 @@ def ingest_new_files(spark: SparkSession, root: str, columns: Sequence[str], tar
 
 
 def ingested_rows(spark: SparkSession, target: str, columns: Sequence[str]) -> DataFrame:
+    """All rows ingested into ``target`` so far."""
     return read_batches(spark, target, text_schema(columns))

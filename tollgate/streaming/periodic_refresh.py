@@ -12,6 +12,7 @@ SCHEDULES = {"minutes": "{n} minutes", "hourly": "1 hour", "daily": "1 day"}
 
 
 def trigger_interval(schedule: str = "minutes", minutes: int = 30) -> str:
+    """The processing-time interval of a schedule."""
     return SCHEDULES[schedule].format(n=minutes)
 
 
@@ -30,4 +31,5 @@ def refresh_from_source(spark: SparkSession, source: str, schema: StructType, ta
 
 
 def refreshed_rows(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """All rows written to ``target`` so far."""
     return read_batches(spark, target, schema)

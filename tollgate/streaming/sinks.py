@@ -16,6 +16,7 @@ BATCH_COLUMN = "batch_id"
 
 
 def batch_writer(target: str) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function writing each batch to its own folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
@@ -31,6 +32,7 @@ def replace_writer(target: str) -> Callable[[DataFrame, int], None]:
 
 
 def read_batches(spark: SparkSession, target: str, schema) -> DataFrame:
+    """The union of all batch folders under ``target`` (empty if none)."""
     try:
         return spark.read.parquet(target).drop(BATCH_COLUMN)
     except AnalysisException:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """``<data_dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
