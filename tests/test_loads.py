@@ -194,7 +194,7 @@ def test_retry_policy_gives_up(spark):
     assert len(calls) == 4 and waits == [30, 30, 30, 5]
 
 
-def test_jdbc_incremental_is_exactly_once(spark, tmp_path):
+def test_jdbc_incremental_rerun_adds_no_duplicates(spark, tmp_path):
     from tollgate.sources import databases as db
 
     url = f"jdbc:derby:{tmp_path}/db;create=true"
