@@ -161,3 +161,16 @@ def test_sql_over_view(spark, sf_dir, check_sql):
     check_sql(sql_over_view(spark, sf_dir), CLEANED_QUALITY_CHECK_SQL, sf_dir)
     top = sql_over_view(spark, sf_dir, "SELECT VendorID, count(*) AS n FROM taxi_data GROUP BY VendorID")
     assert sum(r.n for r in top.collect()) == spark.table("taxi_data").count()
+
+
+def test_date_partitioned_publish_prunes(spark, sf_dir, tmp_path):
+    from tests.compare import plan_text
+    from tollgate.plans.trip_analysis import publish_trips
+
+    result = publish_trips(read_table(spark, sf_dir, "trips"), "trips_by_date", str(tmp_path / "t"),
+                           partition_by_date=True)
+    day = result.trips.where(F.col("pickup_date") == F.lit("2020-01-15").cast("date"))
+    plan = plan_text(day)
+    assert "PartitionFilters: [isnotnull(pickup_date" in plan and "2020-01-15" in plan.split("PartitionFilters")[1]
+    plain = publish_trips(read_table(spark, sf_dir, "trips"), "trips_plain", str(tmp_path / "p")).trips
+    assert day.count() == plain.where(F.to_date("tpep_pickup_datetime") == F.lit("2020-01-15").cast("date")).count()

@@ -11,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tollgate.operators import trips as ops
 from tollgate.sources.csv import read_trip_csv
@@ -96,11 +97,21 @@ def advanced_trip_analysis(trips: DataFrame, report_dir: str | None = None) -> T
     return TripAnalysis(ops.trip_summary(prepared), reports)
 
 
-def publish_trips(trips: DataFrame, table_name: str, table_path: str, view_name: str | None = None) -> TripAnalysis:
+def publish_trips(trips: DataFrame, table_name: str, table_path: str, view_name: str | None = None,
+                  partition_by_date: bool = False) -> TripAnalysis:
     """Drop invalid fares, passengers and distances (timestamps unchecked), add Revenue,
-    replace the external Parquet table, then describe and check it."""
+    replace the external Parquet table, then describe and check it.
+
+    With ``partition_by_date`` the table gains a ``pickup_date`` column and one folder
+    per date, so queries that filter on it read only the matching folders.
+    """
     spark = trips.sparkSession
-    published = write_external_table(ops.prepare_trips(trips, check_timestamps=False), table_name, table_path)
+    prepared = ops.prepare_trips(trips, check_timestamps=False)
+    partitions = None
+    if partition_by_date:
+        prepared = prepared.withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
+        partitions = ["pickup_date"]
+    published = write_external_table(prepared, table_name, table_path, partitions)
     if view_name:
         published.createOrReplaceTempView(view_name)
     reports = {
