@@ -141,3 +141,36 @@ def test_calendar_rules(spark):
     got = df.select(is_leap_year(F.year("d")).alias("leap"), last_saturday_of_month("d").alias("sat")).collect()
     assert [r.leap for r in got] == [True, False, True, False]
     assert got[0].sat == dt.date(2020, 1, 25)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_single_pass_reports_match_sql(spark, sf_dir, odd_dir, check_sql, folder):
+    from tollgate.operators.trip_cube import report_cube, reports_from_cube
+
+    data = sf_dir if folder == "sf0.01" else odd_dir
+    reports = reports_from_cube(report_cube(ops.prepare_trips(jobs.load_trips(spark, data))))
+    assert len(reports) == 9
+    for name, report in reports.items():
+        check_sql(report, CASES[name], data)
+        assert report.columns == getattr(jobs, name)(spark, data).columns, name
+
+
+def test_single_pass_reads_trips_once(spark, sf_dir):
+    from tollgate.operators.trip_cube import report_cube
+
+    plan = plan_text(report_cube(ops.prepare_trips(jobs.load_trips(spark, sf_dir))))
+    import re
+
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1 and "Expand" in plan
+
+
+def test_both_analysis_plans_write_the_same_reports(spark, sf_dir, tmp_path):
+    from tests.compare import assert_same_rows
+    from tollgate.plans.trip_analysis import advanced_trip_analysis
+
+    one = advanced_trip_analysis(jobs.load_trips(spark, sf_dir), str(tmp_path / "one"))
+    nine = advanced_trip_analysis(jobs.load_trips(spark, sf_dir), str(tmp_path / "nine"), single_pass=False)
+    for name in one.reports:
+        assert_same_rows(spark.read.parquet(str(tmp_path / "one" / name)),
+                         [tuple(r) for r in spark.read.parquet(str(tmp_path / "nine" / name)).collect()])
+    assert_same_rows(one.trips, [tuple(r) for r in nine.trips.collect()])

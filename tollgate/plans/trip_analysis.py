@@ -10,10 +10,12 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.operators import trips as ops
+from tollgate.operators.trip_cube import report_cube, reports_from_cube
 from tollgate.sources.csv import read_trip_csv
 from tollgate.sources.tables import (
     describe_columns,
@@ -89,11 +91,27 @@ def trip_analysis_main(spark: SparkSession, csv_root: str, table_name: str, tabl
     return TripAnalysis(table, reports)
 
 
-def advanced_trip_analysis(trips: DataFrame, report_dir: str | None = None) -> TripAnalysis:
-    """Further analyses over raw trips; the returned rows are the one-row summary."""
+def advanced_trip_analysis(trips: DataFrame, report_dir: str | None = None, single_pass: bool = True) -> TripAnalysis:
+    """Further analyses over raw trips; the returned rows are the one-row summary.
+
+    With ``single_pass`` the nine reports come from one grouping-sets aggregate (one
+    scan and one shuffle instead of nine; each report reads about ten of the trip
+    columns, so this cuts the data read several times over), kept in memory while
+    the reports are written. Without it each report is its own scan, which is
+    cheaper when the table is small or cached. The summary is a separate scan.
+    """
     prepared = ops.prepare_trips(trips)
-    reports = further_reports(prepared)
+    cube = None
+    if single_pass:
+        cube = report_cube(prepared).persist(StorageLevel.MEMORY_AND_DISK)
+        if report_dir is not None:
+            cube.count()
+        reports = reports_from_cube(cube)
+    else:
+        reports = further_reports(prepared)
     write_reports(reports, report_dir)
+    if cube is not None and report_dir is not None:
+        cube.unpersist()
     return TripAnalysis(ops.trip_summary(prepared), reports)
 
 
