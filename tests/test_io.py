@@ -174,3 +174,23 @@ def test_date_partitioned_publish_prunes(spark, sf_dir, tmp_path):
     assert "PartitionFilters: [isnotnull(pickup_date" in plan and "2020-01-15" in plan.split("PartitionFilters")[1]
     plain = publish_trips(read_table(spark, sf_dir, "trips"), "trips_plain", str(tmp_path / "p")).trips
     assert day.count() == plain.where(F.to_date("tpep_pickup_datetime") == F.lit("2020-01-15").cast("date")).count()
+
+
+def test_staged_rows_written_twice_are_moved_once(spark, tmp_path):
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = spark.createDataFrame([(1, 2.0), (1, 2.0), (3, 4.0)], "k bigint, v double")
+    rows.limit(0).write.jdbc(url, '"target"', properties=props)
+    marked = db.with_retry_markers(rows)
+    first = marked.collect()
+    again = db.with_retry_markers(rows).collect()
+    identity = [db.ROW_KEY, db.ROW_COPY]
+    assert sorted(tuple(r[c] for c in identity) for r in first) == sorted(tuple(r[c] for c in identity) for r in again)
+    # the same rows staged by two attempts, as when a task is retried after its commit
+    staged = spark.createDataFrame(first + again, marked.schema)
+    staged.write.jdbc(url, '"staging"', properties=props)
+    db.move_staged_rows(spark, url, '"staging"', '"target"', ["k", "v"], properties=props)
+    back = sorted(tuple(r) for r in spark.read.jdbc(url, '"target"', properties=props).collect())
+    assert back == [(1, 2.0), (1, 2.0), (3, 4.0)]
+    db.append_once(rows, url, '"target"', '"staging2"', properties=props)
+    assert spark.read.jdbc(url, '"target"', properties=props).count() == 6
