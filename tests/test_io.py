@@ -194,3 +194,13 @@ def test_staged_rows_written_twice_are_moved_once(spark, tmp_path):
     assert back == [(1, 2.0), (1, 2.0), (3, 4.0)]
     db.append_once(rows, url, '"target"', '"staging2"', properties=props)
     assert spark.read.jdbc(url, '"target"', properties=props).count() == 6
+
+
+def test_exports_replace_earlier_exports(spark, sf_dir, tmp_path):
+    orders = read_table(spark, sf_dir, "shop_orders")
+    out = str(tmp_path)
+    for writer, reader in ((exports.export_parquet, spark.read.parquet),
+                           (exports.export_avro, lambda p: exports.read_avro(spark, p)),
+                           (exports.export_csv, lambda p: exports.read_csv_export(spark, p, orders.schema))):
+        writer(orders, out, "shop_orders")
+        assert reader(writer(orders.limit(5), out, "shop_orders")).count() == 5

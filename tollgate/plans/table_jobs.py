@@ -64,11 +64,9 @@ def sql_over_view(spark: SparkSession, data_dir: str, statement: str = VIEW_QUAL
 
 
 def sink_external_table(spark: SparkSession, data_dir: str, table_name: str = "trips_external") -> DataFrame:
-    """Write trips as an external Parquet table twice; the second write replaces the first."""
+    """Write trips as an external Parquet table (replacing it) and read it back by name."""
     path = work_folder(spark, "external-trips")
-    trips = read_table(spark, data_dir, "trips")
-    write_external_table(trips, table_name, path)
-    return write_external_table(trips, table_name, path)
+    return write_external_table(read_table(spark, data_dir, "trips"), table_name, path)
 
 
 def advanced_trip_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,26 +80,22 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export shop orders to CSV twice (the rerun replaces the first) and read the export back."""
+    """Export shop orders to CSV and read the export back with the source types."""
     orders = _orders(spark, data_dir)
-    out = work_folder(spark, "exports")
-    exports.export_csv(orders, out, "shop_orders")
-    path = exports.export_csv(orders, out, "shop_orders")
+    path = exports.export_csv(orders, work_folder(spark, "exports"), "shop_orders")
     return exports.read_csv_export(spark, path, orders.schema)
 
 
 def export_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export shop orders to Parquet twice and read the export back."""
-    out = work_folder(spark, "exports")
-    exports.export_parquet(_orders(spark, data_dir), out, "shop_orders")
-    return spark.read.parquet(exports.export_parquet(_orders(spark, data_dir), out, "shop_orders"))
+    """Export shop orders to Parquet and read the export back."""
+    return spark.read.parquet(exports.export_parquet(_orders(spark, data_dir), work_folder(spark, "exports"),
+                                                     "shop_orders"))
 
 
 def export_avro(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export shop orders to Avro twice and read the export back."""
-    out = work_folder(spark, "exports")
-    exports.export_avro(_orders(spark, data_dir), out, "shop_orders")
-    return exports.read_avro(spark, exports.export_avro(_orders(spark, data_dir), out, "shop_orders"))
+    """Export shop orders to Avro and read the export back."""
+    return exports.read_avro(spark, exports.export_avro(_orders(spark, data_dir), work_folder(spark, "exports"),
+                                                        "shop_orders"))
 
 
 def export_all_formats(spark: SparkSession, data_dir: str) -> DataFrame:
