@@ -7,8 +7,10 @@ along the order (for example the minute of a timestamp, or an id divided by a
 width). Each slice is handled by its own window task; a small per-slice total table
 gives every slice the running offset of the slices before it.
 
-The per-slice totals are aggregated from the same shuffle that feeds the windows
-(the data is already clustered by slice), so the input is read and shuffled once.
+The per-slice totals need no sort: Spark computes them as a partial aggregation
+inside every map task, so only one row per slice and task is shuffled for them.
+Slice ids are arithmetic on the order value, and floating-point division keeps
+them non-decreasing, which is all the slicing needs.
 """
 
 from __future__ import annotations
