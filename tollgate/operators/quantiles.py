@@ -25,12 +25,17 @@ def _range_stats(values: DataFrame, lo: float, hi: float, bins: int) -> list:
             .orderBy("b").collect())
 
 
-def kth_smallest(values: DataFrame, column: str, rank: int, bins: int = 1024, max_passes: int = 200):
-    """The value at zero-based ``rank`` of the non-null column sorted ascending."""
+def kth_smallest(values: DataFrame, column: str, rank, bins: int = 1024, max_passes: int = 200):
+    """The value at zero-based ``rank`` of the non-null column sorted ascending.
+
+    ``rank`` may be a function of the number of values, which the first pass counts.
+    """
     v = values.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
     v = v.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         first = v.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()[0]
+        if callable(rank):
+            rank = rank(first.n)
         if first.n == 0 or rank >= first.n or rank < 0:
             return None
         lo, hi, r = first.lo, first.hi, rank
@@ -50,8 +55,7 @@ def kth_smallest(values: DataFrame, column: str, rank: int, bins: int = 1024, ma
 
 def upper_median(values: DataFrame, column: str, output: str, digits: int = 4) -> DataFrame:
     """One row: the value at zero-based position floor(n / 2), rounded; null when empty."""
-    n = values.where(F.col(column).isNotNull()).count()
-    answer = kth_smallest(values, column, n // 2) if n else None
+    answer = kth_smallest(values, column, lambda n: n // 2)
     spark = values.sparkSession
     return spark.range(1).select(F.round(F.lit(answer).cast("double"), digits).alias(output))
 
