@@ -60,6 +60,12 @@ def test_upper_median_takes_upper_value(spark):
     assert quantiles.upper_median(empty, "lat_n", "m").collect()[0].m is None
 
 
+def test_rank_search_puts_nan_last(spark):
+    df = spark.createDataFrame([(1.0,), (float("nan"),), (2.0,), (None,)], "x double")
+    assert quantiles.kth_smallest(df, "x", 1) == 2.0
+    assert quantiles.kth_smallest(df, "x", lambda n: n - 1) != quantiles.kth_smallest(df, "x", lambda n: n - 1)
+
+
 def test_exact_rank_search_with_heavy_repeats(spark):
     values = [float(i % 7) for i in range(500)] + [3.5] * 900 + [1e9, -1e9]
     df = spark.createDataFrame([(v,) for v in values], "x double")

@@ -29,15 +29,20 @@ def kth_smallest(values: DataFrame, column: str, rank, bins: int = 1024, max_pas
     """The value at zero-based ``rank`` of the non-null column sorted ascending.
 
     ``rank`` may be a function of the number of values, which the first pass counts.
+    NaN counts as a value larger than every number, as in Spark's ordering.
     """
-    v = values.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    v = v.persist(StorageLevel.MEMORY_AND_DISK)
+    raw = values.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+    first = raw.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.isnan("v")).alias("nan"),
+                    F.min(F.when(~F.isnan("v"), F.col("v"))).alias("lo"),
+                    F.max(F.when(~F.isnan("v"), F.col("v"))).alias("hi")).collect()[0]
+    if callable(rank):
+        rank = rank(first.n)
+    if first.n == 0 or rank >= first.n or rank < 0:
+        return None
+    if rank >= first.n - first.nan:
+        return float("nan")
+    v = raw.where(~F.isnan("v")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        first = v.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()[0]
-        if callable(rank):
-            rank = rank(first.n)
-        if first.n == 0 or rank >= first.n or rank < 0:
-            return None
         lo, hi, r = first.lo, first.hi, rank
         for _ in range(max_passes):
             if lo == hi:
