@@ -64,3 +64,26 @@ def test_run_numbers_match_brute_force(spark, rows, width):
             if i == 0 or seq[i - 1][1] != v:
                 run += 1
             assert got[(g, o)] == run
+
+
+def test_hot_type_and_hot_copies_are_spread(spark):
+    from tollgate.operators.trips import running_payment_count
+
+    n = 120_000
+    base = spark.range(n).select(
+        F.when(F.col("id") < n // 3, F.lit(7)).otherwise(F.col("id")).alias("trip_id"),
+        F.when(F.col("id") % 10 == 0, F.lit(2)).otherwise(F.lit(1)).cast("int").alias("payment_type"),
+        F.when(F.col("id") < n // 3, F.lit(0)).otherwise(F.col("id")).alias("sec"))
+    trips = base.select("trip_id", "payment_type",
+                        F.timestamp_seconds("sec").cast("timestamp_ntz").alias("tpep_pickup_datetime"))
+    numbered = running_payment_count(trips, slice_seconds=600, chunk=5_000)
+    stats = {r.payment_type: r for r in numbered.groupBy("payment_type").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("moving_payment_count").alias("lo"),
+        F.max("moving_payment_count").alias("hi"),
+        F.count_distinct("moving_payment_count").alias("distinct")).collect()}
+    expected = {r.payment_type: r["count"] for r in trips.groupBy("payment_type").count().collect()}
+    for payment, rows in expected.items():
+        s = stats[payment]
+        assert (s.rows, s.lo, s.hi, s.distinct) == (rows, 1, rows, rows)
+    per_task = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < n // 3

@@ -80,7 +80,10 @@ def running_payment_count(trips: DataFrame, slice_seconds: int = 60, chunk: int
               .withColumn("piece", F.explode(F.sequence(F.lit(0), F.floor((F.col("copies") - 1) / chunk))))
               .withColumn("first", F.col("upto") - F.col("copies") + 1 + F.col("piece") * chunk)
               .withColumn("last", F.least(F.col("upto"), F.col("first") + chunk - 1)))
-    pieces = pieces.repartition("payment_type", PICKUP, "trip_id", "piece")
+    # An explicit partition count: adaptive execution would otherwise merge the few,
+    # small chunk rows into one task, not knowing each expands into ``chunk`` rows.
+    spread = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = pieces.repartition(spread, "payment_type", PICKUP, "trip_id", "piece")
     numbered = pieces.select("trip_id", "payment_type", PICKUP,
                              F.explode(F.sequence(F.col("first"), F.col("last"))).alias("position"))
     return numbered.select("trip_id", "payment_type", PICKUP,
