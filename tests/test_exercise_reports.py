@@ -125,3 +125,17 @@ def test_no_python_in_plans(spark, sf_dir):
         plan = plan_text(getattr(jobs, name)(spark, sf_dir))
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan, name
     assert F is not None
+
+
+def test_sort_spreads_identical_names(spark):
+    rows = [("same",)] * 3000 + [(f"n{i:04d}",) for i in range(3000)]
+    df = spark.createDataFrame(rows, "name string").repartition(6)
+    out = ops.sorted_names(df)
+    assert [r.name for r in out.collect()] == sorted(r[0] for r in rows)
+    # small test data: keep adaptive execution from merging the sort's partitions
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(sizes) > 1 and max(sizes) < 3000

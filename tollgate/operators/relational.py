@@ -7,7 +7,7 @@ shuffle; dimension tables are left to Spark's size-checked automatic broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VOWEL_BOUNDED = r"(?s)^[aeiouAEIOU](.*[aeiouAEIOU])?$"
@@ -59,9 +59,20 @@ def bounding_diagonal(station: DataFrame, x: str = "lat_n", y: str = "long_w") -
                        .alias("diagonal"))
 
 
+def copy_tiebreak() -> Column:
+    """A unique, deterministic last sort key for rows read straight from a table.
+
+    A global sort range-partitions on its keys, and equal keys share a partition; this
+    key lets many identical rows spread over several sort tasks without changing
+    the order of different rows.
+    """
+    return F.monotonically_increasing_id()
+
+
 def sorted_names(table: DataFrame, column: str = "name") -> DataFrame:
     """Every value in binary (code-point) order, nulls first."""
-    return table.select(column).orderBy(F.asc_nulls_first(column))
+    return (table.select(column, copy_tiebreak().alias("_tie"))
+            .orderBy(F.asc_nulls_first(column), "_tie").select(column))
 
 
 def shortest_and_longest(station: DataFrame, column: str = "city") -> DataFrame:
@@ -102,9 +113,9 @@ def grade_report(students: DataFrame, grades: DataFrame, visible_from: int = 8,
     """
     slots = grades.select("grade", "min_mark", "max_mark", F.explode(F.sequence(
         F.floor(F.col("min_mark") / slot), F.floor(F.col("max_mark") / slot))).alias("slot"))
-    placed = students.withColumn("slot", F.floor(F.col("marks") / slot))
+    placed = students.withColumn("slot", F.floor(F.col("marks") / slot)).withColumn("_tie", copy_tiebreak())
     joined = placed.join(slots, "slot", "inner").where(F.col("marks").between(F.col("min_mark"), F.col("max_mark")))
-    return (joined.orderBy(F.desc("grade"), F.asc("name"), F.asc("marks"))
+    return (joined.orderBy(F.desc("grade"), F.asc("name"), F.asc("marks"), "_tie")
             .select(F.when(F.col("grade") >= visible_from, F.col("name")).alias("name"),
                     F.col("grade").cast("int").alias("grade"), F.col("marks").cast("int").alias("marks")))
 
