@@ -88,3 +88,35 @@ def test_timer_mode_refresh_picks_up_arrivals(spark, tmp_path, sf_dir):
     finally:
         query.stop()
     assert_same_rows(periodic_refresh.refreshed_rows(spark, target, orders.schema), [tuple(r) for r in orders.collect()])
+
+
+def test_failed_batch_is_replayed_once_after_restart(spark, tmp_path):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    from tollgate.streaming.sinks import batch_writer
+
+    watch, target, ckpt = (str(tmp_path / p) for p in ("watch", "target", "ckpt"))
+    for i in range(3):
+        _write(watch, f"d{i}/import_{i}.csv", f"RecordId,Name,Notes\n{i},n{i},\n{i},n{i},x\n")
+    write = batch_writer(target)
+    calls = []
+
+    def flaky(batch, batch_id):
+        write(batch, batch_id)
+        calls.append(batch_id)
+        if len(calls) == 1:
+            raise RuntimeError("made-up failure after the batch was written, for the test")
+
+    def start():
+        stream = file_arrivals.csv_file_stream(spark, watch, COLS, files_per_batch=1)
+        return (stream.writeStream.foreachBatch(flaky).option("checkpointLocation", ckpt)
+                .trigger(availableNow=True).start())
+
+    with pytest.raises(StreamingQueryException):
+        start().awaitTermination()
+    start().awaitTermination()
+    got = sorted((tuple(r) for r in file_arrivals.ingested_rows(spark, target, COLS).collect()), key=repr)
+    expected = [(str(i), f"n{i}", None) for i in range(3)] + [(str(i), f"n{i}", "x") for i in range(3)]
+    assert got == sorted(expected, key=repr)
+    assert calls[0] == calls[1]
