@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tests.compare import plan_text
-from tollgate.plans import exercise_jobs, exercise_reports, trip_reports
+from tollgate.plans import sequence_jobs, relational_reports, trip_reports
 from tollgate.operators import sequences
 from pyspark.sql import functions as F
 
@@ -17,11 +17,11 @@ TABLE_JOBS = [(trip_reports, n) for n in (
     "vendor_market_share", "peak_hours", "pickup_hotspots", "dropoff_hotspots", "payment_type_stats",
     "payment_labels", "distance_buckets", "distance_bucket_stats", "surge_by_time", "passenger_group_stats",
     "trip_summary", "calendar_flags", "sample_hit_probability", "trip_quality_report", "dedupe_trip_records")]
-TABLE_JOBS += [(exercise_reports, n) for n in (
+TABLE_JOBS += [(relational_reports, n) for n in (
     "select_all", "distinct_even_ids", "vowel_bounded_names", "floored_average", "duplicate_count",
     "bounding_diagonal", "approx_upper_median", "sorted_names", "shortest_and_longest", "cities_in_continent",
     "avg_population_by_continent", "full_score_competitors", "contest_leaderboard")]
-TABLE_JOBS += [(exercise_jobs, n) for n in (
+TABLE_JOBS += [(sequence_jobs, n) for n in (
     "run_lengths", "dedup_within_blocks", "apply_removals", "mean_score_per_key", "distinct_average",
     "capitalize_names", "wrap_documents")]
 

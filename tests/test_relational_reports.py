@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tollgate.operators import quantiles
 from tollgate.operators import relational as ops
 from tollgate.operators import relational_sql as S
-from tollgate.plans import exercise_reports as jobs
+from tollgate.plans import relational_reports as jobs
 
 CASES = {
     "select_all": S.SELECT_ALL_SQL,

@@ -11,9 +11,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tollgate.functions.text import wrap_pattern
-from tollgate.operators import exercise_sql as S
+from tollgate.operators import sequence_sql as S
 from tollgate.operators import sequences, sets, structs, text
-from tollgate.plans import exercise_jobs as jobs
+from tollgate.plans import sequence_jobs as jobs
 
 CASES = {
     "run_lengths": S.RUN_LENGTHS_SQL,

@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from tollgate.plans import exercise_jobs, exercise_reports, table_jobs, trip_reports
+from tollgate.plans import sequence_jobs, relational_reports, table_jobs, trip_reports
 
-JOB_MODULES = (trip_reports, exercise_reports, exercise_jobs, table_jobs)
+JOB_MODULES = (trip_reports, relational_reports, sequence_jobs, table_jobs)
 
 
 def available_jobs() -> dict:
