@@ -87,3 +87,20 @@ def test_hot_type_and_hot_copies_are_spread(spark):
         assert (s.rows, s.lo, s.hi, s.distinct) == (rows, 1, rows, rows)
     per_task = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < n // 3
+
+
+def test_time_slices_ignore_the_session_zone(spark):
+    import datetime as dt
+
+    from tollgate.operators.ordering import time_slice
+
+    # wall times around a daylight-saving gap in New York, stored without a zone
+    times = [dt.datetime(2020, 3, 8, 1, 59), dt.datetime(2020, 3, 8, 2, 30), dt.datetime(2020, 3, 8, 3, 0)]
+    df = spark.createDataFrame([(t,) for t in times], "ts timestamp_ntz")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        slices = [r.s for r in df.select(time_slice(df, "ts", 60).alias("s")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert slices == sorted(slices) and len(set(slices)) == 3

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 _GROUP = "__grp"
 _BUCKET = "__bkt"
@@ -92,9 +93,19 @@ def previous_value(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
             .drop(_GROUP, _BUCKET, "__pos", "__lag", "__carry", "__first_bucket"))
 
 
-def time_slice(ts: str, seconds: int = 60) -> Column:
-    """Bucket for timestamp orders: whole ``seconds``-long intervals since the epoch."""
-    return F.floor(F.unix_micros(F.col(ts).cast("timestamp")) / (seconds * 1_000_000))
+def time_slice(df: DataFrame, ts: str, seconds: int = 60) -> Column:
+    """Bucket for timestamp orders: whole ``seconds``-long intervals since the epoch.
+
+    Timestamps without a time zone are sliced by wall-clock arithmetic, which never
+    consults the session time zone (a daylight-saving gap could otherwise map a later
+    wall time to an earlier instant); zoned timestamps are sliced by their instant.
+    """
+    col = F.col(ts)
+    if isinstance(df.schema[ts].dataType, TimestampNTZType):
+        wall = (F.datediff(F.to_date(col), F.lit("1970-01-01").cast("date")).cast("bigint") * 86400
+                + F.hour(col) * 3600 + F.minute(col) * 60 + F.second(col))
+        return F.floor(wall / seconds)
+    return F.floor(F.unix_micros(col.cast("timestamp")) / (seconds * 1_000_000))
 
 
 def id_slice(col: str, width: int = 100_000) -> Column:

@@ -55,7 +55,7 @@ def allocate_stock(requests: DataFrame, stock: DataFrame, item: str = "item", pr
         w = Window.partitionBy(item).orderBy(*arrival)
         ranked = wanted.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= F.lit(largest))
     else:
-        untimed_last = F.coalesce(time_slice(order[0], slice_seconds), F.lit(2 ** 62))
+        untimed_last = F.coalesce(time_slice(wanted, order[0], slice_seconds), F.lit(2 ** 62))
         ranked = number_rows(wanted, [item], arrival, untimed_last, "_n")
     filled = ranked.join(stock, item, "inner").where(F.col("_n") <= F.col("_stock"))
     return filled.agg(F.count(F.lit(1)).alias("filled_requests"),

@@ -74,7 +74,7 @@ def running_payment_count(trips: DataFrame, slice_seconds: int = 60, chunk: int
     """
     keys = (trips.groupBy("payment_type", PICKUP, "trip_id")
             .agg(F.count(F.lit(1)).alias("copies")))
-    ranked = running_sum(keys, ["payment_type"], [PICKUP, "trip_id"], time_slice(PICKUP, slice_seconds),
+    ranked = running_sum(keys, ["payment_type"], [PICKUP, "trip_id"], time_slice(keys, PICKUP, slice_seconds),
                          F.col("copies"), "upto", totals_from=(trips, F.lit(1).cast("bigint")))
     pieces = (ranked
               .withColumn("piece", F.explode(F.sequence(F.lit(0), F.floor((F.col("copies") - 1) / chunk))))
