@@ -222,3 +222,13 @@ def test_landing_names_with_glob_characters(spark, tmp_path):
     _write(root, "cust[old]/CUST_MSTR_20200106.csv", CUST + "2,B,b@x,1,C,K,active\n")
     rows, _ = landing_zone.load_dated_target(spark, root, "CUST_MSTR")
     assert sorted(r.CustomerID for r in rows.collect()) == ["1", "2"]
+
+
+def test_listing_times_ignore_the_session_zone(spark, landing):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        files = {r.file_path: r.modified_at for r in list_files(spark, landing).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert files["a/ecom/H_ECOM_ORDER.csv"] == dt.datetime(2020, 1, 30)

@@ -40,6 +40,8 @@ def list_files(spark: SparkSession, root: str, glob: str | None = None) -> DataF
     """Every file under ``root`` with its path relative to root, modification time and size.
 
     Uses the binary-file source without its content column, so no file is opened.
+    ``modified_at`` is the modification instant as UTC wall-clock time, whatever the
+    session time zone, so "latest" comparisons follow the instants.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     if glob:
@@ -48,10 +50,17 @@ def list_files(spark: SparkSession, root: str, glob: str | None = None) -> DataF
     files = reader.load(root).select("path", "modificationTime", "length")
     return files.select(
         F.expr(f"substring(path, {len(prefix) + 1})").alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        utc_wall_clock(F.col("modificationTime")).alias("modified_at"),
         F.col("length").alias("size"))
 
 
+def utc_wall_clock(instant: Column) -> Column:
+    """A zoned timestamp as the zone-less UTC wall-clock time, independent of the session zone."""
+    seconds = F.unix_micros(instant) / 1_000_000
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
+
+
 def file_name(path: Column | str) -> Column:
     """The part of a path after its last '/'."""
     path = F.col(path) if isinstance(path, str) else path
