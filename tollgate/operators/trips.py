@@ -64,9 +64,13 @@ def fare_by_vendor(trips: DataFrame) -> DataFrame:
             .orderBy("VendorID"))
 
 
-def running_payment_count(trips: DataFrame, slice_seconds: int = 60, chunk: int = 1_000_000) -> DataFrame:
+def running_payment_count(trips: DataFrame, slice_seconds: int = 60, chunk: int = 1_000_000,
+                          count_type: str = "int") -> DataFrame:
     """Number trips 1..n by pickup time (then trip_id) within each payment type.
 
+    The number is an ``int`` like Spark's ``row_number``; pass ``count_type="bigint"``
+    when one payment type can hold more than 2,147,483,647 trips.
+
     Copies (same type, time and trip id) are interchangeable, so they are first
     collapsed to one key with a multiplicity. Keys get running offsets per type
     through time slices, and each key is expanded back to its copies in chunks that
@@ -87,7 +91,7 @@ def running_payment_count(trips: DataFrame, slice_seconds: int = 60, chunk: int
     numbered = pieces.select("trip_id", "payment_type", PICKUP,
                              F.explode(F.sequence(F.col("first"), F.col("last"))).alias("position"))
     return numbered.select("trip_id", "payment_type", PICKUP,
-                           F.col("position").cast("int").alias("moving_payment_count"))
+                           F.col("position").cast(count_type).alias("moving_payment_count"))
 
 
 def payment_mode_summary(trips: DataFrame) -> DataFrame:
