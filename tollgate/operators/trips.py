@@ -94,11 +94,12 @@ def running_payment_count(trips: DataFrame, slice_seconds: int = 60, chunk: int
                            F.col("position").cast(count_type).alias("moving_payment_count"))
 
 
-def payment_mode_summary(trips: DataFrame) -> DataFrame:
-    """Trips per payment type; the largest running number always equals that count."""
+def payment_mode_summary(trips: DataFrame, count_type: str = "int") -> DataFrame:
+    """Trips per payment type; the largest running number always equals that count
+    (an ``int`` unless ``count_type`` says otherwise, as in ``running_payment_count``)."""
     return (trips.groupBy("payment_type")
             .agg(F.count(F.lit(1)).alias("total_payments"))
-            .withColumn("max_moving_count", F.col("total_payments").cast("int"))
+            .withColumn("max_moving_count", F.col("total_payments").cast(count_type))
             .orderBy(F.desc("total_payments"), F.asc_nulls_last("payment_type")))
 
 
