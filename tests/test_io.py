@@ -87,6 +87,7 @@ def test_trip_csv_bad_cells_extra_and_short_lines(spark):
 
 
 def test_csv_tree_keeps_text_and_unescapes(spark):
+    # made-up records for the test
     root = tempfile.mkdtemp(prefix="tree-")
     cols = ("RecordId", "Name", "Notes")
     _write(root, "data/a/b/import_1.csv", 'RecordId,Name,Notes\n1, Spaced ,"said \\"hi\\", then left"\n2,,x\n')

@@ -32,6 +32,7 @@ ECOM = "OrderID,CustomerID,OrderDate,ShipDate,Status,Amount,Currency\n"
 
 @pytest.fixture()
 def landing(tmp_path_factory):
+    # made-up customer, order and product rows for the test
     root = str(tmp_path_factory.mktemp("landing"))
     day = dt.datetime(2020, 1, 20)
     _write(root, "z/cust/CUST_MSTR_20200108.csv", CUST + "1,A,a@x,1,C,K,active\n", day)
