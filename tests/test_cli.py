@@ -20,3 +20,8 @@ def test_runs_a_job_to_parquet(spark, sf_dir, tmp_path):
 
 def test_unknown_job(capsys, sf_dir):
     assert main(["run", "no_such_job", sf_dir]) == 2
+
+
+def test_explain_prints_the_plan(spark, sf_dir, capsys):
+    assert main(["explain", "fare_by_vendor", sf_dir]) == 0
+    assert "PushedFilters" in capsys.readouterr().out

@@ -2,9 +2,11 @@
 
     python -m tollgate list
     python -m tollgate run vendor_market_share /data/warehouse [--output /data/out/share] [--master local[8]]
+    python -m tollgate explain vendor_market_share /data/warehouse
 
 Without ``--output`` the first rows are printed; with it the result is written as
-Parquet (replacing that folder).
+Parquet (replacing that folder). ``explain`` prints the formatted physical plan:
+the filters pushed into each scan, the columns read and every shuffle.
 """
 
 from __future__ import annotations
@@ -41,6 +43,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir")
     run.add_argument("--output")
     run.add_argument("--master")
+    explain = sub.add_parser("explain")
+    explain.add_argument("job")
+    explain.add_argument("data_dir")
+    explain.add_argument("--master")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.command == "list":
@@ -54,6 +60,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(args.master)
     result = jobs[args.job](spark, args.data_dir)
+    if args.command == "explain":
+        result.explain("formatted")
+        return 0
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:
