@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tollgate.llm import line_dedup, mixing, packing, simhash, toxicity
+from tollgate.llm import (embedding_dedup, importance, language_id, line_dedup, mixing, nearest, packing, simhash,
+                          toxicity, url_reputation)
 from tollgate.tables import read_table
 
 
@@ -38,3 +39,31 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = mixing.mix(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"))
     return pieces.groupBy("doc_id", "source", "size", "source_size", "target").agg(
         F.sum("taken").cast("long").alias("taken")).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many near-duplicates each embedding has, and the group it belongs to."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents drawn for their likeness to those labelled good."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("good"))
+    return importance.resample(read_table(spark, data_dir, "documents"), labels)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to block by rules and host reputation. A page shares its id with the labelled document made of it."""
+    labels = read_table(spark, data_dir, "labels").select(
+        F.col("doc_id").alias("page_id"), F.greatest(1 - F.col("quality"), F.col("toxic")).alias("bad"))
+    return url_reputation.judge_urls(read_table(spark, data_dir, "pages"), labels)
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page, from its text, markup, address and host."""
+    return language_id.identify_languages(read_table(spark, data_dir, "pages"), read_table(spark, data_dir, "documents"))

@@ -20,7 +20,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tollgate.llm.common import materialise
+from tollgate.llm.common import join_labels, materialise
 
 BUCKETS = 1 << 20
 DISCOUNT = 0.75
@@ -75,14 +75,12 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.evidence(texts) @ self.curve[:2] + self.curve[2], -50, 50)))
 
 
-def train(docs: DataFrame, labelled: DataFrame, most_pair_docs: int = 20_000, most_curve_docs: int = 20_000,
-          broadcast_rows: int = 2_000_000) -> ToxicityModel | None:
+def train(docs: DataFrame, labelled: DataFrame, most_pair_docs: int = 20_000, most_curve_docs: int = 20_000) -> ToxicityModel | None:
     """Fit the model on ``docs`` (``doc_id``, ``text``) and ``labelled`` (``doc_id``, ``toxic`` 0 or 1).
 
     Word counts cover all documents and all labels. Word pairs come from at most about ``most_pair_docs``
     labelled documents, the curve from at most about ``most_curve_docs`` others, both chosen by a hash of doc_id.
-    Labels are sent to every task if there are at most ``broadcast_rows`` of them and joined by shuffle
-    otherwise. Returns None if either class has no labelled document.
+    Returns None if either class has no labelled document.
     """
     labelled = materialise(labelled.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id")
                            .agg(F.max("toxic").cast("int").alias("toxic")))
@@ -91,8 +89,7 @@ def train(docs: DataFrame, labelled: DataFrame, most_pair_docs: int = 20_000, mo
     labelled = labelled.withColumn("use", F.when(F.pmod(F.hash("doc_id"), F.lit(4)) == 0, F.when(
         draw < 4 * most_curve_docs / max(total, 1), "curve").otherwise("words")).when(
         draw < most_pair_docs / max(total, 1), "pairs").otherwise("words"))
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
-        F.broadcast(labelled) if total <= broadcast_rows else labelled, "doc_id", "left")
+    texts = join_labels(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), labelled)
 
     counts = texts.select("text", F.when(F.col("use") != "curve", F.col("toxic")).alias("toxic"),
                           (F.col("use") == "pairs").alias("pairs")).mapInArrow(
