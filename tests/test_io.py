@@ -182,14 +182,11 @@ def test_staged_rows_written_twice_are_moved_once(spark, tmp_path):
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     rows = spark.createDataFrame([(1, 2.0), (1, 2.0), (3, 4.0)], "k bigint, v double")
     rows.limit(0).write.jdbc(url, '"target"', properties=props)
-    marked = db.with_retry_markers(rows)
-    first = marked.collect()
-    again = db.with_retry_markers(rows).collect()
-    identity = [db.ROW_KEY, db.ROW_COPY]
-    assert sorted(tuple(r[c] for c in identity) for r in first) == sorted(tuple(r[c] for c in identity) for r in again)
-    # the same rows staged by two attempts, as when a task is retried after its commit
-    staged = spark.createDataFrame(first + again, marked.schema)
-    staged.write.jdbc(url, '"staging"', properties=props)
+    # one plan staged by two attempts, as when a task is repeated after its commit
+    marked = db.with_attempt(rows)
+    for _ in range(2):
+        marked.write.mode("append").jdbc(url, '"staging"', properties=props)
+    assert spark.read.jdbc(url, '"staging"', properties=props).count() == 6
     db.move_staged_rows(spark, url, '"staging"', '"target"', ["k", "v"], properties=props)
     back = sorted(tuple(r) for r in spark.read.jdbc(url, '"target"', properties=props).collect())
     assert back == [(1, 2.0), (1, 2.0), (3, 4.0)]

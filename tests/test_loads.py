@@ -233,3 +233,29 @@ def test_listing_times_ignore_the_session_zone(spark, landing):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert files["a/ecom/H_ECOM_ORDER.csv"] == dt.datetime(2020, 1, 30)
+
+
+def test_a_foreign_header_leaves_the_target_alone(spark, tmp_path):
+    columns = landing_zone.TARGETS["CUST_MSTR"].columns
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "CUST_MSTR_20200101.csv").write_text("Status,City,Foo\nactive,Rome,1\n")
+    spark.sql("CREATE DATABASE IF NOT EXISTS foreign_header")
+    schema = landing_zone.landed_schema(landing_zone.TARGETS["CUST_MSTR"])
+    kept = spark.createDataFrame([tuple("1" for _ in (*columns, "FileDate"))], schema)
+    kept.write.mode("overwrite").saveAsTable("foreign_header.CUST_MSTR")
+    status = landing_zone.load_landing_zone(spark, str(tmp_path / "in"), "foreign_header").collect()
+    assert [(r.target, r.row_count) for r in status] == [("CUST_MSTR", None)]
+    assert spark.table("foreign_header.CUST_MSTR").count() == 1
+
+
+def test_import_times_ignore_the_session_zone(spark):
+    import datetime as dt
+
+    raw = spark.createDataFrame([("1", "n", "1", "true", t, "") for t in ("2020-03-08 02:30:00", "2020-02-30 00:00:00", "x")],
+                                "RecordId string, Name string, Amount string, IsActive string, CreatedAt string, Notes string")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert [r.CreatedAt for r in imports.convert_records(raw).collect()] == [dt.datetime(2020, 3, 8, 2, 30), None, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

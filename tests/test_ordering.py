@@ -1,4 +1,4 @@
-"""Sliced numbering, running sums and previous values against brute force."""
+"""Sliced numbering, running sums and runs against brute force."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tollgate.operators.ordering import id_slice, number_rows, previous_value, running_sum
+from tollgate.operators.ordering import id_slice, number_rows, running_sum
 
 ROWS = st.lists(st.tuples(st.sampled_from([None, 1, 2, 3]), st.one_of(st.none(), st.integers(-50, 50)),
                           st.integers(0, 9)), min_size=1, max_size=40, unique_by=lambda r: (r[0], r[1]))
@@ -39,17 +39,6 @@ def test_sliced_numbering_and_sums(spark, rows, width):
             assert numbered[(g, o)] == (i, total)
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
-@given(ROWS, st.integers(1, 30))
-def test_previous_value_crosses_slices(spark, rows, width):
-    df = _frame(spark, rows)
-    got = {(r.g, r.o): (r.prev, r.first) for r in
-           previous_value(df, ["g"], ["o"], id_slice("o", width), "v", "prev", "first").collect()}
-    for g, seq in _ordered(rows).items():
-        for i, (o, v) in enumerate(seq):
-            assert got[(g, o)] == ((seq[i - 1][1] if i else None), i == 0)
-
-
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(st.sampled_from([None, 1, 2]), st.integers(-60, 60), st.sampled_from([None, 0, 1])),
                 min_size=1, max_size=40, unique_by=lambda r: (r[0], r[1])), st.integers(1, 20))

@@ -139,3 +139,23 @@ def test_sort_spreads_identical_names(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert len(sizes) > 1 and max(sizes) < 3000
+
+
+def test_median_among_infinities(spark):
+    from tollgate.operators.quantiles import kth_smallest
+
+    values = [float("-inf"), -1.7e308, -2.0, 3.0, 1.7e308, float("inf"), float("inf"), float("nan")]
+    table = spark.createDataFrame([(v,) for v in reversed(values)], "v double")
+    found = [kth_smallest(table, "v", i, bins=4) for i in range(7)]
+    assert found == values[:7]
+
+
+def test_floored_means_are_exact(spark):
+    from tollgate.operators import relational
+
+    def mean(*values):
+        table = spark.createDataFrame([(v,) for v in values], "population bigint")
+        return relational.floored_average(table).first()[0]
+
+    assert mean(2 ** 53 + 1) == 2 ** 53 + 1
+    assert (mean(-1, -2), mean(1, 2), mean(-3, None), mean(None)) == (-2, 1, -3, None)

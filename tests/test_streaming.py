@@ -65,6 +65,21 @@ def test_changed_files_replace_their_rows(spark, tmp_path):
     assert again.count() == 3
 
 
+def test_emptied_files_lose_their_rows(spark, tmp_path):
+    root, target, manifest = (str(tmp_path / d) for d in ("in", "out", "manifest"))
+    (tmp_path / "in").mkdir()
+    files = {name: tmp_path / "in" / name for name in ("a b%20ü+1.csv", "header.csv", "zero.csv")}
+    for path in files.values():
+        path.write_text(",".join(COLS) + "\n" + ",".join("1" for _ in COLS) + "\n", encoding="utf-8")
+    first = changed_files.reload_changed_files(spark, root, COLS, target, manifest)
+    assert sorted(r.file_path for r in first.collect()) == sorted(files)
+    files["header.csv"].write_text(",".join(COLS) + "\n", encoding="utf-8")
+    files["zero.csv"].write_text("", encoding="utf-8")
+    second = changed_files.reload_changed_files(spark, root, COLS, target, manifest)
+    assert [r.file_path for r in second.collect()] == ["a b%20ü+1.csv"]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+
+
 def test_fare_stream_equals_batch_after_restart(spark, tmp_path, sf_dir):
     trips = read_table(spark, sf_dir, "trips")
     source, target, ckpt = (str(tmp_path / p) for p in ("src", "tgt", "ckpt"))

@@ -23,6 +23,13 @@ def floor_divide(a: Column, b: Column) -> Column:
     return F.when(valid, truncated - adjust)
 
 
+def floored_mean(column: str) -> Column:
+    """Floor of the exact mean of an integer column's non-null values; null if there are none."""
+    total, count = F.sum(F.col(column).cast("decimal(38,0)")), F.count(column).cast("decimal(20,0)")
+    down = F.when((total < 0) & (total % count != 0), F.lit(1)).otherwise(F.lit(0))
+    return F.when(F.count(column) > 0, F.call_function("div", total, count) - down)
+
+
 def rounded_mean(total: Column, count: Column, digits: int = 2) -> Column:
     """Mean total / count of integers, rounded half away from zero without binary error.
 

@@ -70,29 +70,6 @@ def number_rows(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[C
     return running_sum(df, group_cols, order_cols, bucket, F.lit(1).cast("bigint"), output)
 
 
-def previous_value(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str],
-                   bucket: Column, value: str, output: str, is_first: str) -> DataFrame:
-    """The previous row's ``value`` within the group (like ``lag``), across slice edges.
-
-    ``is_first`` is set to true on each group's first row, whose previous value is null.
-    """
-    sliced = _with_slices(df, group_cols, bucket)
-    w = Window.partitionBy(_GROUP, _BUCKET).orderBy(*order_cols)
-    local = (sliced.withColumn("__pos", F.row_number().over(w))
-             .withColumn("__lag", F.lag(value).over(w)))
-    last = local.groupBy(_GROUP, _BUCKET).agg(F.max_by(F.col(value), F.col("__pos")).alias("__last"))
-    by_bucket = Window.partitionBy(_GROUP).orderBy(_BUCKET)
-    carried = last.select(_GROUP, _BUCKET,
-                          F.lag("__last").over(by_bucket).alias("__carry"),
-                          (F.lag(_BUCKET).over(by_bucket).isNull()).alias("__first_bucket"))
-    joined = local.join(carried, [_GROUP, _BUCKET], "inner")
-    first_in_slice = F.col("__pos") == 1
-    return (joined
-            .withColumn(output, F.when(first_in_slice, F.col("__carry")).otherwise(F.col("__lag")))
-            .withColumn(is_first, first_in_slice & F.col("__first_bucket"))
-            .drop(_GROUP, _BUCKET, "__pos", "__lag", "__carry", "__first_bucket"))
-
-
 def time_slice(df: DataFrame, ts: str, seconds: int = 60) -> Column:
     """Bucket for timestamp orders: whole ``seconds``-long intervals since the epoch.
 

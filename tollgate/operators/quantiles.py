@@ -16,44 +16,50 @@ from pyspark.sql import functions as F
 
 
 def _range_stats(values: DataFrame, lo: float, hi: float, bins: int) -> list:
-    width = F.lit(hi - lo)
+    width = F.lit(hi / 2 - lo / 2)  # halves, as the full width may exceed the largest double
     bin_id = F.when(width == 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("v") - F.lit(lo)) / width * bins), F.lit(bins - 1)))
+        F.least(F.floor((F.col("v") / 2 - F.lit(lo / 2)) / width * bins), F.lit(bins - 1)))
     return (values.where(F.col("v").between(lo, hi))
             .groupBy(bin_id.alias("b"))
             .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
             .orderBy("b").collect())
 
 
-def kth_smallest(values: DataFrame, column: str, rank, bins: int = 1024, max_passes: int = 200):
+def kth_smallest(values: DataFrame, column: str, rank, bins: int = 1024):
     """The value at zero-based ``rank`` of the non-null column sorted ascending.
 
     ``rank`` may be a function of the number of values, which the first pass counts.
-    NaN counts as a value larger than every number, as in Spark's ordering.
+    NaN counts as a value larger than every number, as in Spark's ordering. Each pass
+    leaves the range between two neighbouring bin edges, so it ends at a single value.
     """
     raw = values.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+    least, most = F.lit(float("-inf")), F.lit(float("inf"))
+    finite = ~F.isnan("v") & (F.col("v") > least) & (F.col("v") < most)
     first = raw.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.isnan("v")).alias("nan"),
-                    F.min(F.when(~F.isnan("v"), F.col("v"))).alias("lo"),
-                    F.max(F.when(~F.isnan("v"), F.col("v"))).alias("hi")).collect()[0]
+                    F.count_if(F.col("v") == least).alias("below"), F.count_if(F.col("v") == most).alias("above"),
+                    F.min(F.when(finite, F.col("v"))).alias("lo"),
+                    F.max(F.when(finite, F.col("v"))).alias("hi")).collect()[0]
     if callable(rank):
         rank = rank(first.n)
     if first.n == 0 or rank >= first.n or rank < 0:
         return None
     if rank >= first.n - first.nan:
         return float("nan")
-    v = raw.where(~F.isnan("v")).persist(StorageLevel.MEMORY_AND_DISK)
+    if rank >= first.n - first.nan - first.above:
+        return float("inf")
+    if rank < first.below:
+        return float("-inf")
+    v = raw.where(finite).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lo, hi, r = first.lo, first.hi, rank
-        for _ in range(max_passes):
-            if lo == hi:
-                return lo
+        lo, hi, r = first.lo, first.hi, rank - first.below
+        while lo != hi:
             seen = 0
             for row in _range_stats(v, lo, hi, bins):
                 if r < seen + row.n:
                     lo, hi, r = row.lo, row.hi, r - seen
                     break
                 seen += row.n
-        return v.where(F.col("v").between(lo, hi)).orderBy("v").offset(r).limit(1).collect()[0].v
+        return lo
     finally:
         v.unpersist()
 

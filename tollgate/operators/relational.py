@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tollgate.functions.arithmetic import floored_mean
+
 VOWEL_BOUNDED = r"(?s)^[aeiouAEIOU](.*[aeiouAEIOU])?$"
 
 
@@ -40,7 +42,7 @@ def vowel_bounded_names(station: DataFrame, column: str = "city") -> DataFrame:
 
 def floored_average(table: DataFrame, column: str = "population", output: str = "avg_population") -> DataFrame:
     """One row: the floor of the mean of the non-null values."""
-    return table.agg(F.floor(F.avg(column)).cast("bigint").alias(output))
+    return table.agg(floored_mean(column).alias(output))
 
 
 def duplicate_count(table: DataFrame, column: str = "city") -> DataFrame:
@@ -100,7 +102,7 @@ def cities_in_continent(city: DataFrame, country: DataFrame, continent: str = "A
 def avg_population_by_continent(city: DataFrame, country: DataFrame) -> DataFrame:
     """Floor of the mean population per continent of matched countries."""
     matched = city.join(country.select(F.col("code").alias("countrycode"), "continent"), "countrycode", "inner")
-    return matched.groupBy("continent").agg(F.floor(F.avg("population")).cast("bigint").alias("avg_population"))
+    return matched.groupBy("continent").agg(floored_mean("population").alias("avg_population"))
 
 
 def grade_report(students: DataFrame, grades: DataFrame, visible_from: int = 8, slot: int = 10) -> DataFrame:

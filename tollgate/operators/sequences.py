@@ -34,29 +34,29 @@ def dedup_within_blocks(rows: DataFrame, k: int = 3, key: str = "hacker_id", ord
             .select(key, F.col("block").cast("bigint").alias("block"), order, value))
 
 
-TOP_K_LIMIT = 1000
-
-
 def allocate_stock(requests: DataFrame, stock: DataFrame, item: str = "item", price: str = "price",
                    order=("ts", "event_id"), slice_seconds: int = 60) -> DataFrame:
     """Fill one-unit requests in arrival order while each item's stock lasts.
 
     Returns one row: ``filled_requests`` and ``revenue`` (sum of filled prices, 0 if none).
     Requests without an arrival time are served after all timed ones.
-    Only the first ``stock`` requests of an item can be filled. When the largest stock
-    is small, the per-item ranking is a top-k that Spark trims inside every map task
-    before the shuffle; otherwise requests are numbered through time slices.
+
+    Requests are counted and summed per item and time slice. Slices that the stock covers
+    whole are taken from these sums; only the slice in which an item's stock runs out has
+    its requests ranked.
     """
     stock = stock.select(F.col(item), F.coalesce(F.col("stock"), F.lit(0)).alias("_stock"))
-    largest = stock.agg(F.max("_stock")).first()[0] or 0
-    wanted = requests.join(stock.select(item), item, "left_semi")
-    arrival = [F.col(c).asc_nulls_last() for c in order]
-    if largest <= TOP_K_LIMIT:
-        w = Window.partitionBy(item).orderBy(*arrival)
-        ranked = wanted.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= F.lit(largest))
-    else:
-        untimed_last = F.coalesce(time_slice(wanted, order[0], slice_seconds), F.lit(2 ** 62))
-        ranked = number_rows(wanted, [item], arrival, untimed_last, "_n")
-    filled = ranked.join(stock, item, "inner").where(F.col("_n") <= F.col("_stock"))
-    return filled.agg(F.count(F.lit(1)).alias("filled_requests"),
-                      F.coalesce(F.sum(price), F.lit(0.0)).cast("double").alias("revenue"))
+    untimed_last = F.coalesce(time_slice(requests, order[0], slice_seconds), F.lit(2 ** 62))
+    wanted = requests.join(stock.select(item), item, "left_semi").withColumn("_slice", untimed_last)
+    slices = wanted.groupBy(item, "_slice").agg(F.count(F.lit(1)).alias("_n"), F.sum(price).alias("_sum"))
+    before = F.sum("_n").over(Window.partitionBy(item).orderBy("_slice")) - F.col("_n")
+    slices = slices.withColumn("_before", before).join(stock, item)
+    whole = slices.where(F.col("_before") + F.col("_n") <= F.col("_stock")).select("_n", "_sum")
+
+    last = slices.where((F.col("_before") < F.col("_stock")) & (F.col("_before") + F.col("_n") > F.col("_stock")))
+    arrival = Window.partitionBy(item, "_slice").orderBy(*(F.col(c).asc_nulls_last() for c in order))
+    ranked = wanted.join(last.select(item, "_slice", (F.col("_stock") - F.col("_before")).alias("_left")), [item, "_slice"])
+    partly = ranked.withColumn("_rank", F.row_number().over(arrival)).where(F.col("_rank") <= F.col("_left"))
+    filled = whole.unionAll(partly.select(F.lit(1).cast("bigint"), price))
+    return filled.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("filled_requests"),
+                      F.coalesce(F.sum("_sum"), F.lit(0.0)).cast("double").alias("revenue"))

@@ -19,7 +19,7 @@ from tollgate.sources.csv import read_csv_tree
 IMPORT_COLUMNS = ("RecordId", "Name", "Amount", "IsActive", "CreatedAt", "Notes")
 NAME_LENGTH = 50
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-IMPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
 def read_import_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -35,7 +35,7 @@ def convert_records(raw: DataFrame) -> DataFrame:
         F.substring(F.col("Name"), 1, NAME_LENGTH).alias("Name"),
         F.when(F.col("Amount").rlike(NUMBER_TEXT), F.col("Amount").try_cast("double")).alias("Amount"),
         F.when(flag == "true", F.lit(True)).when(flag == "false", F.lit(False)).alias("IsActive"),
-        F.try_to_timestamp(F.col("CreatedAt"), F.lit(IMPORT_TIMESTAMP_FORMAT)).cast("timestamp_ntz").alias("CreatedAt"),
+        F.when(F.col("CreatedAt").rlike(TIMESTAMP_TEXT), F.col("CreatedAt").try_cast("timestamp_ntz")).alias("CreatedAt"),
         F.col("Notes"),
     )
 

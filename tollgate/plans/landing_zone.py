@@ -1,12 +1,15 @@
 """Landing-zone job: route files by name, date them, and load each target's latest file.
 
 Every target is replaced by exactly one winning file. The winner is read and staged
-(checkpointed to the shared checkpoint folder) before its target is truncated, so a
-file that fails to read never empties a table.
+(checkpointed to the shared checkpoint folder) before its target is truncated, and its
+header must name the target's columns, so a file that fails to read or has another
+layout never empties a table.
 """
 
 from __future__ import annotations
 
+import csv
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,6 +22,9 @@ from tollgate.sources.landing import file_name, list_files, name_date_text, pars
 from tollgate.sources.tables import truncate_and_load
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass(frozen=True)
 class TargetLayout:
     """Columns of a target's files, and where its file names carry a yyyyMMdd date."""
@@ -61,6 +67,13 @@ def read_landed(spark: SparkSession, root: str, paths: Sequence[str], layout: Ta
     return rows
 
 
+def has_layout(spark: SparkSession, root: str, path: str, layout: TargetLayout) -> bool:
+    """Whether the file's first line names the layout's columns, in their order."""
+    first = spark.read.text(literal_path(f"{root.rstrip('/')}/{path}")).first()
+    header = next(csv.reader([first[0].removeprefix("\ufeff")]), []) if first else []
+    return tuple(name.strip() for name in header) == layout.columns
+
+
 def landed_schema(layout: TargetLayout) -> str:
     """DDL-style schema of a target's rows: its columns plus the name-date columns."""
     extra = []
@@ -99,13 +112,18 @@ def winning_files(files: DataFrame) -> DataFrame:
 def load_landing_zone(spark: SparkSession, root: str, namespace: str) -> DataFrame:
     """Route, date-check and truncate-and-load each target table in ``namespace``.
 
-    Returns one status row per loaded target: target, file_path, row_count. Target
-    tables must exist; each keeps its definition.
+    Returns one status row per target: target, file_path, row_count. Target tables must
+    exist; each keeps its definition. If the winning file has another header than the
+    target's files, the target keeps its rows and row_count is null.
     """
     checkpoint_root(spark)
     files = list_files(spark, root)
     status = []
     for win in winning_files(files).orderBy("target").collect():
+        if not has_layout(spark, root, win.file_path, TARGETS[win.target]):
+            log.warning("%s was not loaded: %s has another header", win.target, win.file_path)
+            status.append((win.target, win.file_path, None))
+            continue
         rows = read_landed(spark, root, [win.file_path], TARGETS[win.target])
         staged = rows.checkpoint(eager=True)
         count = staged.count()
@@ -127,5 +145,7 @@ def reload_table_from_latest(spark: SparkSession, root: str, file: str, table_na
     chosen = latest_file(list_files(spark, root), file).collect()[0].file_path
     if chosen is None:
         raise FileNotFoundError(f"no file named {file} under {root}")
+    if not has_layout(spark, root, chosen, TARGETS[target]):
+        raise ValueError(f"{chosen} doesn't have the columns of {target}")
     staged = read_landed(spark, root, [chosen], TARGETS[target]).checkpoint(eager=True)
     return truncate_and_load(staged, table_name)

@@ -3,8 +3,9 @@
 Spark's file stream ignores files that change after they were read, so changes are
 found by comparing a listing (path, modification time, size) with a manifest of what
 was loaded. The target is partitioned by a hash of the file path; the rows of new
-or changed files overwrite just their files' partitions. The manifest is replaced
-only after the data write succeeded.
+or changed files overwrite just their files' partitions. Every such partition also gets
+one row without a path, which readers skip, so that a file left without records loses its
+old ones. The manifest is replaced only after the data write succeeded.
 """
 
 from __future__ import annotations
@@ -33,20 +34,28 @@ def reload_changed_files(spark: SparkSession, root: str, columns: Sequence[str],
                          glob: str = "*.csv") -> DataFrame:
     """Load new and changed files under ``root`` into ``target``; return the target rows.
 
+    Files that are gone or empty (Spark lists no empty files) lose their rows.
+
     Output rows carry ``file_path`` (relative to root) and the file's columns as text.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     listing = list_files(spark, root, glob).checkpoint(eager=True)
-    changed = listing.join(_manifest(spark, manifest), ["file_path", "modified_at", "size"], "left_anti")
+    loaded = _manifest(spark, manifest).checkpoint(eager=True)
+    changed = listing.join(loaded, ["file_path", "modified_at", "size"], "left_anti")
     paths = [r.file_path for r in changed.select("file_path").collect()]
-    if paths:
+    gone = loaded.join(listing, "file_path", "left_anti")
+    if paths or not gone.isEmpty():
         prefix = root.rstrip("/")
-        rows = read_csv_text(spark, [literal_path(f"{prefix}/{p}") for p in paths], columns, recursive=False,
-                             glob=None)
-        qualified = qualified_root(spark, root) + "/"
-        rows = rows.withColumn("file_path", F.expr(f"substring(_metadata.file_path, {len(qualified) + 1})"))
-        rows = rows.withColumn(FILE_KEY, F.sha2(F.col("file_path"), 256))
-        rows.select("file_path", *columns, FILE_KEY).write.mode("overwrite").partitionBy(FILE_KEY).parquet(target)
+        key = F.sha2(F.col("file_path"), 256).alias(FILE_KEY)
+        blank = [F.lit(None).cast("string").alias(c) for c in ("file_path", *columns)]
+        rows = changed.select("file_path").unionAll(gone.select("file_path")).select(*blank, key)
+        if paths:
+            qualified = qualified_root(spark, root) + "/"
+            records = read_csv_text(spark, [literal_path(f"{prefix}/{p}") for p in paths], columns, recursive=False,
+                                    glob=None)
+            plain = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+            records = records.withColumn("file_path", F.substring(plain, len(qualified) + 1, 1 << 30))
+            rows = records.select("file_path", *columns, key).unionAll(rows)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(FILE_KEY).parquet(target)
         listing.write.mode("overwrite").parquet(manifest)
     return loaded_rows(spark, target, columns)
 
@@ -55,6 +64,6 @@ def loaded_rows(spark: SparkSession, target: str, columns: Sequence[str]) -> Dat
     """Rows loaded into ``target`` so far, with their file paths."""
     schema = ", ".join(["file_path string", *[f"{c} string" for c in columns]])
     try:
-        return spark.read.parquet(target).drop(FILE_KEY).select("file_path", *columns)
+        return spark.read.parquet(target).where("file_path is not null").select("file_path", *columns)
     except AnalysisException:
         return spark.createDataFrame([], schema)
