@@ -102,7 +102,8 @@ def mix(docs: DataFrame, weights: tuple = WEIGHTS, share: float = MIX_SHARE, blo
         F.when(F.col("size") > 0, F.filter(pieces, lambda p: p["taken"] > 0))))
     drawn = drawn.withColumns({"slot": F.col("piece.slot"), "first_word": F.coalesce("piece.first_word", F.lit(0)),
                                "taken": F.coalesce("piece.taken", F.lit(0))})
-    drawn = drawn.join(_shards(plan, block_words, shard_words), ["number", "slot"], "left")
+    # There is a slot for every block, more than Spark can foresee here, so they must not be broadcast.
+    drawn = drawn.join(_shards(plan, block_words, shard_words).hint("merge"), ["number", "slot"], "left")
     out = ["size", "source_size", "target", "shard", "slot", "first_word", "taken"]
     kept = [F.col("piece.text") if texts and c == "text" else F.col("row")[c].alias(c) for c in names if c not in out]
     return drawn.select(*kept, *out)
