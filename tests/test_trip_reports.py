@@ -174,3 +174,22 @@ def test_both_analysis_plans_write_the_same_reports(spark, sf_dir, tmp_path):
         assert_same_rows(spark.read.parquet(str(tmp_path / "one" / name)),
                          [tuple(r) for r in spark.read.parquet(str(tmp_path / "nine" / name)).collect()])
     assert_same_rows(one.trips, [tuple(r) for r in nine.trips.collect()])
+
+
+def test_reports_by_band_day_and_route(spark):
+    """Cases worked by hand; 2020-01-05 was a Sunday."""
+    from tollgate.operators import trips as ops
+
+    rows = [("2020-01-05 08:10:00", 1, 10.0, 1.0, 1, 2, 1), ("2020-01-05 08:50:00", 1, 20.0, 1.0, 1, 2, 1),
+            ("2020-01-05 08:00:00", 2, 30.0, 2.0, 2, 1, 3), ("2020-01-06 09:00:00", None, None, 20.0, None, 1, 1)]
+    trips = spark.createDataFrame(rows, "at string, VendorID int, Revenue double, trip_distance double, PULocationID int, "
+                                        "DOLocationID int, passenger_count int").selectExpr(
+        "*", "cast(at AS timestamp_ntz) AS tpep_pickup_datetime")
+    bands = {tuple(r)[:3]: tuple(r)[3:] for r in ops.surge_by_time_bands(trips).collect()}
+    assert bands[1, 8, "0-1 miles"][:2] == (15.0, 2) and abs(bands[1, 8, "0-1 miles"][2] - 50 ** 0.5) < 1e-9
+    assert bands[1, 8, "1-3 miles"] == (15.0, 1, None) and bands[2, 9, "10+ miles"] == (None, 1, None)
+    shares = {tuple(r)[:2]: tuple(r)[2:] for r in ops.vendor_daily_share(trips).collect()}
+    assert shares == {("2020-01-05", 1): (2, 30.0, 66.67, 50.0), ("2020-01-05", 2): (1, 30.0, 33.33, 50.0),
+                      ("2020-01-06", None): (1, None, 100.0, None)}
+    routes = [tuple(r) for r in ops.route_revenue_top(trips).collect()]
+    assert routes == [(1, 2, 30.0, 2, 2, 1.0), (2, 1, 30.0, 3, 1, 2.0), (None, 1, None, 1, 1, 20.0)]

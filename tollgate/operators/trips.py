@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tollgate.functions.arithmetic import rounded_mean
 from tollgate.functions.trips import (
     distance_bucket,
     payment_description,
@@ -131,6 +132,18 @@ def top_routes(trips: DataFrame, k: int = 10) -> DataFrame:
             .limit(k))
 
 
+def route_revenue_top(trips: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` directed routes with the most revenue; sums equal to the cent tie and go by zone."""
+    return (trips.groupBy("PULocationID", "DOLocationID")
+            .agg(F.sum("Revenue").alias("total_revenue"),
+                 F.sum("passenger_count").cast("bigint").alias("total_passengers"),
+                 F.count(F.lit(1)).alias("trip_count"),
+                 F.avg("trip_distance").alias("avg_distance"))
+            .orderBy(F.desc_nulls_last(F.round("total_revenue", 2)), F.asc_nulls_last("PULocationID"),
+                     F.asc_nulls_last("DOLocationID"))
+            .limit(k))
+
+
 def recent_pickups(trips: DataFrame, seconds: int = 10, k: int = 10) -> DataFrame:
     """Top zones by passengers at or after the data's latest pickup minus ``seconds``.
 
@@ -177,6 +190,23 @@ def vendor_market_share(trips: DataFrame) -> DataFrame:
         .alias("market_share_revenue"))
 
 
+def vendor_daily_share(trips: DataFrame) -> DataFrame:
+    """Each vendor's trips and revenue per pickup date, and its percentage of that date's.
+
+    Shares are rounded from exact counts and cents; one is null if the date has no revenue to share.
+    """
+    cents = F.round(F.col("Revenue") * 100).cast("bigint")
+    per_day = trips.groupBy(pickup_date_text().alias("pickup_date"), "VendorID").agg(
+        F.count(F.lit(1)).alias("total_trips"), F.sum("Revenue").alias("total_revenue"), F.sum(cents).alias("_cents"))
+    day = Window.partitionBy("pickup_date")
+    all_cents = F.sum("_cents").over(day)
+    return per_day.select(
+        "pickup_date", "VendorID", "total_trips", "total_revenue",
+        rounded_mean(F.col("total_trips") * 100, F.sum("total_trips").over(day)).alias("market_share_trips"),
+        rounded_mean(F.col("_cents") * 100 * F.signum(all_cents).cast("bigint"), F.abs(all_cents))
+        .alias("market_share_revenue"))
+
+
 def peak_hours(trips: DataFrame) -> DataFrame:
     """Trips, passengers, mean revenue and mean distance per pickup hour."""
     return (trips.groupBy(pickup_hour().alias("pickup_hour"))
@@ -251,6 +281,16 @@ def surge_by_time(trips: DataFrame) -> DataFrame:
             .orderBy("day_of_week", "pickup_hour"))
 
 
+def surge_by_time_bands(trips: DataFrame) -> DataFrame:
+    """Revenue per mile by weekday (1 = Sunday), pickup hour and distance band."""
+    return (trips.withColumn("_rpm", revenue_per_mile())
+            .groupBy(F.dayofweek(PICKUP).alias("day_of_week"), pickup_hour().alias("pickup_hour"),
+                     distance_bucket().alias("distance_bucket"))
+            .agg(F.avg("_rpm").alias("avg_revenue_per_mile"),
+                 F.count(F.lit(1)).alias("trip_count"),
+                 F.stddev_samp("_rpm").alias("revenue_per_mile_stddev")))
+
+
 def passenger_group_stats(trips: DataFrame) -> DataFrame:
     """Trips, revenue, distance, tips and revenue per passenger per passenger count."""
     return (trips.groupBy("passenger_count")

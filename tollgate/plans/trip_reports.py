@@ -146,3 +146,18 @@ def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per trip id."""
     return trip_quality.dedupe_trip_records(load_trips(spark, data_dir))
+
+
+def surge_by_time_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per mile by weekday, hour and distance band."""
+    return ops.surge_by_time_bands(cleaned(spark, data_dir))
+
+
+def vendor_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's daily share of trips and revenue."""
+    return ops.vendor_daily_share(cleaned(spark, data_dir))
+
+
+def route_revenue_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten routes by revenue."""
+    return ops.route_revenue_top(cleaned(spark, data_dir))
