@@ -29,6 +29,7 @@ PARTS = ((0, 21), (21, 21), (42, 22))
 MAX_DISTANCE = 4
 PAIRS_AT_ONCE = 1 << 21
 SMALL_ANCHOR = 256
+BLOCK_PRINTS = 1 << 15
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -91,15 +92,33 @@ def _anchors(bits: Column) -> Column:
     return F.concat(*found)
 
 
-def links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def split_crowds(prints: DataFrame, block_prints: int) -> DataFrame:
+    """``meeting`` and ``bits``: the fingerprints (``bits``) sent to their anchors, crowded anchors in blocks.
+
+    The fingerprints at an anchor are dealt over blocks of about ``block_prints``, and every two of its blocks
+    meet, so a task holds two blocks at most and each pair still meets. One fingerprint in 16 tells how crowded
+    an anchor is; that decides only how the work is dealt out. Meetings whose hashes agree just share a task.
+    """
+    place = F.xxhash64("bits")
+    sent = prints.select(F.explode(_anchors(F.col("bits"))).alias("anchor"), "bits")
+    crowds = sent.where(F.pmod(place, F.lit(16)) == 0).groupBy("anchor").agg(
+        F.ceil(16 * F.count("*") / block_prints).alias("blocks")).where("blocks > 1")
+    crowds = F.broadcast(materialise(crowds))  # the code has about half a million anchors in all
+    own = F.pmod(F.shiftright(place, 4), F.col("blocks"))
+    met = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.xxhash64(
+        "anchor", F.least(own, other), F.greatest(own, other)))
+    return sent.join(crowds, "anchor", "left").select(
+        F.explode(F.when(F.col("blocks").isNull(), F.array("anchor")).otherwise(met)).alias("meeting"), "bits")
+
+
+def links(prints: DataFrame, max_distance: int = MAX_DISTANCE, block_prints: int = BLOCK_PRINTS) -> DataFrame:
     """Edges (``a``, ``b``) that connect distinct fingerprints (``bits``) within ``max_distance``.
 
-    Fingerprints that are connected at an anchor come out connected, by as few edges as that takes:
-    a group of n fingerprints gives fewer than n edges for each anchor, not all its pairs.
+    Fingerprints that are connected where they meet come out connected, by as few edges as that takes:
+    a group of n fingerprints gives fewer than n edges for each meeting, not all its pairs.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the anchors cover distances from 0 to {MAX_DISTANCE}")
-    sent = prints.select(F.explode(_anchors(F.col("bits"))).alias("anchor"), "bits")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.empty((2, 0), dtype=np.int64)
@@ -112,12 +131,12 @@ def links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
                 held = held[:, whole:]
         yield from near_pairs(held[0], held[1], max_distance)
 
-    return (sent.repartition("anchor").sortWithinPartitions("anchor")
+    return (split_crowds(prints, block_prints).repartition("meeting").sortWithinPartitions("meeting")
             .mapInArrow(compare, "a long, b long").distinct())
 
 
 def near_pairs(anchors: np.ndarray, bits: np.ndarray, max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Edges among the fingerprints of each anchor; ``anchors`` is sorted."""
+    """Edges among the fingerprints of each anchor (or meeting of two blocks); ``anchors`` is sorted."""
     if not len(anchors):
         return
     starts = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
