@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tollgate.operators.ordering import id_slice, number_rows, running_sum
+from tollgate.tables import write_once
 
 ROWS = st.lists(st.tuples(st.sampled_from([None, 1, 2, 3]), st.one_of(st.none(), st.integers(-50, 50)),
                           st.integers(0, 9)), min_size=1, max_size=40, unique_by=lambda r: (r[0], r[1]))
@@ -55,17 +57,29 @@ def test_run_numbers_match_brute_force(spark, rows, width):
             assert got[(g, o)] == run
 
 
-def test_hot_type_and_hot_copies_are_spread(spark):
+@pytest.mark.parametrize("seconds", [120_000, 60])
+def test_hot_types_copies_and_minutes_are_spread(spark, monkeypatch, seconds):
     from tollgate.operators.trips import running_payment_count
 
     n = 120_000
     base = spark.range(n).select(
         F.when(F.col("id") < n // 3, F.lit(7)).otherwise(F.col("id")).alias("trip_id"),
         F.when(F.col("id") % 10 == 0, F.lit(2)).otherwise(F.lit(1)).cast("int").alias("payment_type"),
-        F.when(F.col("id") < n // 3, F.lit(0)).otherwise(F.col("id")).alias("sec"))
+        F.when(F.col("id") < n // 3, F.lit(0)).otherwise(F.col("id") % seconds).alias("sec"))
     trips = base.select("trip_id", "payment_type",
                         F.timestamp_seconds("sec").cast("timestamp_ntz").alias("tpep_pickup_datetime"))
-    numbered = running_payment_count(trips, slice_seconds=600, chunk=5_000)
+    sorted_parts = []
+
+    def keep(df, purpose):
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # it would merge such small partitions
+        try:
+            sorted_parts.append(write_once(df, purpose))
+        finally:
+            spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        return sorted_parts[0]
+
+    monkeypatch.setattr("tollgate.operators.trips.write_once", keep)
+    numbered = running_payment_count(trips)
     stats = {r.payment_type: r for r in numbered.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("rows"), F.min("moving_payment_count").alias("lo"),
         F.max("moving_payment_count").alias("hi"),
@@ -74,8 +88,8 @@ def test_hot_type_and_hot_copies_are_spread(spark):
     for payment, rows in expected.items():
         s = stats[payment]
         assert (s.rows, s.lo, s.hi, s.distinct) == (rows, 1, rows, rows)
-    per_task = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(per_task) < n // 3
+    per_task = [r["count"] for r in sorted_parts[0].groupBy(F.shiftright("place", 33)).count().collect()]
+    assert max(per_task) < n // 4
 
 
 def test_time_slices_ignore_the_session_zone(spark):

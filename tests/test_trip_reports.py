@@ -103,7 +103,7 @@ def test_running_count_splits_hot_type_and_copies(spark):
     rows = [_trip(i, pickup=base + dt.timedelta(seconds=37 * i), payment=1 + (i % 7 == 0)) for i in range(300)]
     rows += [_trip(5, pickup=base + dt.timedelta(seconds=185))] * 7
     df = spark.createDataFrame(rows, TRIP_COLUMNS)
-    got = ops.running_payment_count(df, slice_seconds=120, chunk=3)
+    got = ops.running_payment_count(df)
     by_type = {}
     for r in got.collect():
         by_type.setdefault(r.payment_type, []).append((r.tpep_pickup_datetime, r.trip_id, r.moving_payment_count))

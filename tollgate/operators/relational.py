@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.functions.arithmetic import floored_mean
+from tollgate.tables import write_once
 
 VOWEL_BOUNDED = r"(?s)^[aeiouAEIOU](.*[aeiouAEIOU])?$"
 
@@ -149,12 +150,12 @@ def contest_leaderboard(hackers: DataFrame, submissions: DataFrame) -> DataFrame
 def cheapest_per_group(wands: DataFrame, properties: DataFrame) -> DataFrame:
     """Non-evil wands priced at their (power, age) group's minimum, ties kept.
 
-    The minimum is taken over all wands of the group, evil ones included, as a small
-    grouped table joined back on the group, rather than a window that would put a
-    whole group in one task.
+    The minimum is taken over all wands of the group, evil ones included. The minima are
+    written first: Spark then knows how small they are and need not shuffle the wands to
+    join them.
     """
     joined = wands.join(properties, "code", "inner")
-    cheapest = joined.groupBy("power", "age").agg(F.min("coins_needed").alias("min_coins"))
+    cheapest = write_once(joined.groupBy("power", "age").agg(F.min("coins_needed").alias("min_coins")), "minima")
     return (joined.where(F.col("is_evil") == 0)
             .join(cheapest, ["power", "age"], "inner")
             .where(F.col("coins_needed") == F.col("min_coins"))

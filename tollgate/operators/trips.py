@@ -24,7 +24,7 @@ from tollgate.functions.trips import (
     revenue_per_mile,
     valid_trip,
 )
-from tollgate.operators.ordering import running_sum, time_slice
+from tollgate.tables import write_once
 
 PICKUP = "tpep_pickup_datetime"
 
@@ -65,34 +65,28 @@ def fare_by_vendor(trips: DataFrame) -> DataFrame:
             .orderBy("VendorID"))
 
 
-def running_payment_count(trips: DataFrame, slice_seconds: int = 60, chunk: int = 1_000_000,
-                          count_type: str = "int") -> DataFrame:
+def running_payment_count(trips: DataFrame, count_type: str = "int") -> DataFrame:
     """Number trips 1..n by pickup time (then trip_id) within each payment type.
 
     The number is an ``int`` like Spark's ``row_number``; pass ``count_type="bigint"``
     when one payment type can hold more than 2,147,483,647 trips.
 
-    Copies (same type, time and trip id) are interchangeable, so they are first
-    collapsed to one key with a multiplicity. Keys get running offsets per type
-    through time slices, and each key is expanded back to its copies in chunks that
-    are spread over tasks, so neither a hot type nor a hot copy lands in one task.
+    The trips are sorted once, over range partitions cut where the data lies, so neither a
+    payment type, nor a busy minute, nor many copies of one trip fill a single task. A trip's number
+    is its place in its partition plus the trips of its type in the partitions before.
     """
-    keys = (trips.groupBy("payment_type", PICKUP, "trip_id")
-            .agg(F.count(F.lit(1)).alias("copies")))
-    ranked = running_sum(keys, ["payment_type"], [PICKUP, "trip_id"], time_slice(keys, PICKUP, slice_seconds),
-                         F.col("copies"), "upto", totals_from=(trips, F.lit(1).cast("bigint")))
-    pieces = (ranked
-              .withColumn("piece", F.explode(F.sequence(F.lit(0), F.floor((F.col("copies") - 1) / chunk))))
-              .withColumn("first", F.col("upto") - F.col("copies") + 1 + F.col("piece") * chunk)
-              .withColumn("last", F.least(F.col("upto"), F.col("first") + chunk - 1)))
-    # An explicit partition count: adaptive execution would otherwise merge the few,
-    # small chunk rows into one task, not knowing each expands into ``chunk`` rows.
-    spread = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = pieces.repartition(spread, "payment_type", PICKUP, "trip_id", "piece")
-    numbered = pieces.select("trip_id", "payment_type", PICKUP,
-                             F.explode(F.sequence(F.col("first"), F.col("last"))).alias("position"))
-    return numbered.select("trip_id", "payment_type", PICKUP,
-                           F.col("position").cast(count_type).alias("moving_payment_count"))
+    keys = ["payment_type", PICKUP, "trip_id"]
+    placed = (trips.select(*keys, F.monotonically_increasing_id().alias("copy")).orderBy(*keys, "copy")
+              .select(*keys, F.monotonically_increasing_id().alias("place")))
+    placed = write_once(placed, "sorted-trips").withColumn("part", F.shiftright("place", 33))
+    parts = placed.groupBy(F.col("payment_type").alias("type"), F.col("part").alias("in_part")).agg(
+        F.count(F.lit(1)).alias("trips"), F.min("place").alias("first"))
+    before = F.sum("trips").over(Window.partitionBy("type").orderBy("in_part").rowsBetween(
+        Window.unboundedPreceding, -1))
+    parts = parts.select("type", "in_part", (F.coalesce(before, F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    same = F.col("payment_type").eqNullSafe(F.col("type")) & (F.col("part") == F.col("in_part"))
+    return placed.join(parts, same).select(
+        "trip_id", "payment_type", PICKUP, (F.col("place") + F.col("shift")).cast(count_type).alias("moving_payment_count"))
 
 
 def payment_mode_summary(trips: DataFrame, count_type: str = "int") -> DataFrame:

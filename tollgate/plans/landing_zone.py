@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import csv
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,15 @@ from pyspark.sql import functions as F
 
 from tollgate.session import checkpoint_root
 from tollgate.sources.csv import literal_path, read_csv_text
-from tollgate.sources.landing import file_name, list_files, name_date_text, parse_name_date, route_files
+from tollgate.sources.landing import (
+    ROUTES,
+    file_name,
+    list_files,
+    name_date_text,
+    parse_name_date,
+    route_files,
+    route_target,
+)
 from tollgate.sources.tables import truncate_and_load
 
 
@@ -54,17 +61,19 @@ def dated_files(files: DataFrame, layout: TargetLayout) -> DataFrame:
             .withColumn("reason", F.when(F.col("file_date").isNull(), F.lit("invalid_file_date"))))
 
 
-def read_landed(spark: SparkSession, root: str, paths: Sequence[str], layout: TargetLayout) -> DataFrame:
-    """Rows of the given files, text as written, plus FileDate (and DateKey) from each name."""
-    full = [literal_path(f"{root.rstrip('/')}/{p}") for p in paths]
-    rows = read_csv_text(spark, full, layout.columns, recursive=False, glob=None)
+def with_name_date(rows: DataFrame, layout: TargetLayout) -> DataFrame:
+    """Rows read from landed files plus FileDate (and DateKey) from the name of each one's file."""
     if layout.date_separator is None:
         return rows
     key = name_date_text(F.col("_metadata.file_name"), layout.date_separator)
-    rows = rows.withColumn("FileDate", F.date_format(F.to_date(key, "yyyyMMdd"), "yyyy-MM-dd"))
-    if layout.keep_date_key:
-        rows = rows.withColumn("DateKey", key)
-    return rows
+    dated = rows.select("*", F.date_format(parse_name_date(key), "yyyy-MM-dd").alias("FileDate"), key.alias("DateKey"))
+    return dated if layout.keep_date_key else dated.drop("DateKey")
+
+
+def read_landed(spark: SparkSession, root: str, path: str, layout: TargetLayout) -> DataFrame:
+    """Rows of one file, text as written, with the date from its name."""
+    full = literal_path(f"{root.rstrip('/')}/{path}")
+    return with_name_date(read_csv_text(spark, full, layout.columns, recursive=False, glob=None), layout)
 
 
 def has_layout(spark: SparkSession, root: str, path: str, layout: TargetLayout) -> bool:
@@ -84,17 +93,21 @@ def landed_schema(layout: TargetLayout) -> str:
     return ", ".join(f"{c} string" for c in (*layout.columns, *extra))
 
 
-def load_dated_target(spark: SparkSession, root: str, target: str, files: DataFrame | None = None):
-    """All valid files routed to ``target``: (rows, rejected files with path and reason)."""
+def load_dated_target(spark: SparkSession, root: str, target: str) -> tuple[DataFrame, DataFrame]:
+    """All valid files routed to ``target``: (rows, rejected files with path and reason).
+
+    The rows come from one read of the tree that skips other files by name, so no list of files is gathered.
+    """
     layout = TARGETS[target]
-    files = list_files(spark, root) if files is None else files
-    routed = route_files(files).where(F.col("target") == target)
-    dated = dated_files(routed, layout)
-    rejects = dated.where(F.col("reason").isNotNull()).select("file_path", "reason")
-    good = [r.file_path for r in dated.where(F.col("reason").isNull()).select("file_path").collect()]
-    if not good:
-        return spark.createDataFrame([], landed_schema(layout)), rejects
-    return read_landed(spark, root, good, layout), rejects
+    routed = route_files(list_files(spark, root)).where(F.col("target") == target)
+    rejects = dated_files(routed, layout).where(F.col("reason").isNotNull()).select("file_path", "reason")
+    names = next(route.text + "*" * (not route.exact) for route in ROUTES if route.target == target)
+    rows = read_csv_text(spark, root, layout.columns, recursive=True, glob=names)
+    name = F.col("_metadata.file_name")
+    valid = route_target(name) == target
+    if layout.date_separator is not None:
+        valid &= parse_name_date(name_date_text(name, layout.date_separator)).isNotNull()
+    return with_name_date(rows.where(valid), layout), rejects
 
 
 def winning_files(files: DataFrame) -> DataFrame:
@@ -124,7 +137,7 @@ def load_landing_zone(spark: SparkSession, root: str, namespace: str) -> DataFra
             log.warning("%s was not loaded: %s has another header", win.target, win.file_path)
             status.append((win.target, win.file_path, None))
             continue
-        rows = read_landed(spark, root, [win.file_path], TARGETS[win.target])
+        rows = read_landed(spark, root, win.file_path, TARGETS[win.target])
         staged = rows.checkpoint(eager=True)
         count = staged.count()
         truncate_and_load(staged, f"{namespace}.`{win.target}`")
@@ -147,5 +160,5 @@ def reload_table_from_latest(spark: SparkSession, root: str, file: str, table_na
         raise FileNotFoundError(f"no file named {file} under {root}")
     if not has_layout(spark, root, chosen, TARGETS[target]):
         raise ValueError(f"{chosen} doesn't have the columns of {target}")
-    staged = read_landed(spark, root, [chosen], TARGETS[target]).checkpoint(eager=True)
+    staged = read_landed(spark, root, chosen, TARGETS[target]).checkpoint(eager=True)
     return truncate_and_load(staged, table_name)

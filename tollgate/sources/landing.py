@@ -67,13 +67,14 @@ def file_name(path: Column | str) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
 
 
+def route_target(name: Column, routes=ROUTES) -> Column:
+    """The target of a file name by the first rule that matches; null if none does."""
+    return F.coalesce(*(F.when(route.matches(name), F.lit(route.target)) for route in routes))
+
+
 def route_files(files: DataFrame, path_col: str = "file_path", routes=ROUTES) -> DataFrame:
     """(file_path, target) for every file whose name matches a rule; others are dropped."""
-    name = file_name(path_col)
-    target = None
-    for route in routes:
-        target = F.when(route.matches(name), F.lit(route.target)) if target is None else \
-            target.when(route.matches(name), F.lit(route.target))
+    target = route_target(file_name(path_col), routes)
     return files.select(F.col(path_col).alias("file_path"), target.alias("target")).where(F.col("target").isNotNull())
 
 
