@@ -173,7 +173,12 @@ def test_date_partitioned_publish_prunes(spark, sf_dir, tmp_path):
     day = result.trips.where(F.col("pickup_date") == F.lit("2020-01-15").cast("date"))
     plan = plan_text(day)
     assert "PartitionFilters: [isnotnull(pickup_date" in plan and "2020-01-15" in plan.split("PartitionFilters")[1]
-    plain = publish_trips(read_table(spark, sf_dir, "trips"), "trips_plain", str(tmp_path / "p")).trips
+    reports = str(tmp_path / "reports")
+    plain = publish_trips(read_table(spark, sf_dir, "trips"), "trips_plain", str(tmp_path / "p"), report_dir=reports).trips
+    assert spark.read.parquet(f"{reports}/quality").first().total_records == plain.count()
+    assert {r.col_name for r in spark.read.parquet(f"{reports}/columns").collect()} == set(plain.columns)
+    storage = {r.property: r.value for r in spark.read.parquet(f"{reports}/storage").collect()}
+    assert storage["Provider"] == "parquet" and storage["Location"].endswith("/p")
     assert day.count() == plain.where(F.to_date("tpep_pickup_datetime") == F.lit("2020-01-15").cast("date")).count()
 
 

@@ -14,10 +14,3 @@ FROM f
 WHERE starts_with(name, 'CUST_MSTR_') OR starts_with(name, 'master_child_export-') OR name = 'H_ECOM_ORDER.csv'
 """
 
-DESCRIBE_PUBLISHED_TRIPS_SQL = """
-SELECT column_name AS col_name,
-       CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
-                      WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' END AS data_type
-FROM (DESCRIBE SELECT *, fare_amount + extra + mta_tax + improvement_surcharge + tip_amount + tolls_amount
-                         + total_amount AS Revenue FROM trips)
-"""

@@ -168,13 +168,6 @@ SELECT count(*) AS total_records, count(DISTINCT VendorID) AS unique_vendors,
 FROM cleaned
 """
 
-TABLE_QUALITY_CHECK_SQL = f"""WITH {PUBLISHED_TRIPS}
-SELECT count(*) AS total_records, count(DISTINCT VendorID) AS unique_vendors,
-       min(tpep_pickup_datetime) AS earliest_trip, max(tpep_pickup_datetime) AS latest_trip,
-       avg(Revenue) AS avg_revenue
-FROM published
-"""
-
 PUBLISHED_TRIPS_SQL = f"WITH {PUBLISHED_TRIPS} SELECT * FROM published"
 
 CALENDAR_FLAGS_SQL = """

@@ -13,7 +13,7 @@ from tollgate.plans import incremental, trip_analysis
 from tollgate.session import work_folder
 from tollgate.sources import exports
 from tollgate.sources.landing import route_files
-from tollgate.sources.tables import describe_columns, preview_rows, write_external_table
+from tollgate.sources.tables import write_external_table
 from tollgate.tables import read_table
 
 PUBLISHED_TABLE = "nyc_taxi_data"
@@ -30,31 +30,14 @@ FROM {TRIPS_VIEW}
 """
 
 
-def _publish(spark: SparkSession, data_dir: str) -> trip_analysis.TripAnalysis:
-    path = work_folder(spark, "published-trips")
-    return trip_analysis.publish_trips(read_table(spark, data_dir, "trips"), PUBLISHED_TABLE, path)
-
-
 def publish_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish cleaned trips with Revenue as an external Parquet table; return the table."""
-    return _publish(spark, data_dir).trips
-
-
-def table_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-row quality check of the published trip table."""
-    return _publish(spark, data_dir).reports["quality"]
+    """Publish cleaned trips with Revenue as an external Parquet table; return the table.
 
-
-def preview_published_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Any ``n`` rows of the published trip table."""
-    return preview_rows(_publish(spark, data_dir).trips, n)
-
-
-def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns and types of the published table; cleaned trips become the view ``trips``."""
-    published = _publish(spark, data_dir)
-    trip_ops.prepare_trips(read_table(spark, data_dir, "trips")).createOrReplaceTempView("trips")
-    return describe_columns(spark, PUBLISHED_TABLE)
+    The reports on its columns, storage and quality are written beside it, to ``<table folder>-reports``.
+    """
+    path = work_folder(spark, "published-trips")
+    return trip_analysis.publish_trips(read_table(spark, data_dir, "trips"), PUBLISHED_TABLE, path,
+                                       report_dir=f"{path}-reports").trips
 
 
 def sql_over_view(spark: SparkSession, data_dir: str, statement: str = VIEW_QUALITY_SQL) -> DataFrame:

@@ -116,9 +116,10 @@ def advanced_trip_analysis(trips: DataFrame, report_dir: str | None = None, sing
 
 
 def publish_trips(trips: DataFrame, table_name: str, table_path: str, view_name: str | None = None,
-                  partition_by_date: bool = False) -> TripAnalysis:
+                  partition_by_date: bool = False, report_dir: str | None = None) -> TripAnalysis:
     """Drop invalid fares, passengers and distances (timestamps unchecked), add Revenue,
-    replace the external Parquet table, then describe and check it.
+    replace the external Parquet table, then describe and check it. The reports ``columns``,
+    ``storage`` and ``quality`` are written under ``report_dir`` if it is given.
 
     With ``partition_by_date`` the table gains a ``pickup_date`` column and one folder
     per date, so queries that filter on it read only the matching folders.
@@ -137,4 +138,5 @@ def publish_trips(trips: DataFrame, table_name: str, table_path: str, view_name:
         "storage": storage_details(spark, table_name),
         "quality": ops.table_quality_check(published),
     }
+    write_reports(reports, report_dir)
     return TripAnalysis(published, reports)
