@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -259,3 +260,14 @@ def test_import_times_ignore_the_session_zone(spark):
         assert [r.CreatedAt for r in imports.convert_records(raw).collect()] == [dt.datetime(2020, 3, 8, 2, 30), None, None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_jobs_over_their_time_limit_are_cancelled(spark):
+    from tollgate.plans.imports import time_limit
+
+    started = time.monotonic()
+    with pytest.raises(Exception, match="(?i)cancel"), time_limit(spark, 1):
+        spark.range(1).selectExpr("reflect('java.lang.Thread', 'sleep', 10000L)").collect()
+    assert time.monotonic() - started < 8
+    with time_limit(spark, 60):
+        assert spark.range(3).count() == 3

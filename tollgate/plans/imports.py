@@ -8,7 +8,10 @@ replacement of the target, so a retried or repeated import leaves every record o
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Timer
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +43,21 @@ def convert_records(raw: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
+    """Cancels the Spark jobs started inside the block once ``seconds`` have passed; they then fail."""
+    context, tag = spark.sparkContext, f"limited-{uuid.uuid4().hex}"
+    timer = Timer(max(seconds, 0), context.cancelJobsWithTag, [tag])
+    timer.daemon = True
+    context.addJobTag(tag)
+    timer.start()
+    try:
+        yield
+    finally:
+        timer.cancel()
+        context.removeJobTag(tag)
+
+
 def with_retries(action: Callable[[], None], retries: int = 3, interval_seconds: float = 30.0,
                  timeout_seconds: float = 12 * 3600.0, failure_wait_seconds: float = 5.0,
                  sleep: Callable[[float], None] = time.sleep) -> int:
@@ -66,17 +84,21 @@ def resilient_import(spark: SparkSession, root: str, target: str, retries: int =
                      failure_wait_seconds: float = 5.0, before_write: Callable[[int], None] | None = None) -> DataFrame:
     """Import the tree's records into the Parquet table at ``target``; return it read back.
 
+    A write that still runs after ``timeout_seconds`` in all is cancelled.
+
     ``before_write`` is called with the attempt number before each write (used to
     inject failures in recovery drills).
     """
     records = convert_records(read_import_tree(spark, root))
     attempts = {"n": 0}
+    deadline = time.monotonic() + timeout_seconds
 
     def write() -> None:
         attempts["n"] += 1
         if before_write is not None:
             before_write(attempts["n"])
-        records.write.mode("overwrite").parquet(target)
+        with time_limit(spark, deadline - time.monotonic()):
+            records.write.mode("overwrite").parquet(target)
 
     with_retries(write, retries, interval_seconds, timeout_seconds, failure_wait_seconds)
     return spark.read.parquet(target)

@@ -19,24 +19,28 @@ def text_schema(columns: Sequence[str]) -> StructType:
 
 
 def csv_file_stream(spark: SparkSession, root: str, columns: Sequence[str], glob: str = "*.csv",
-                    files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the records of new files matching ``glob`` at any depth under ``root``."""
+                    files_per_batch: int | None = None, max_file_age: str = NO_AGE_LIMIT) -> DataFrame:
+    """A stream of the records of new files matching ``glob`` at any depth under ``root``.
+
+    The stream remembers the names of files up to ``max_file_age`` older than the newest one and skips files
+    older than that. Where files always arrive fresh, a limit such as ``30d`` keeps that memory small.
+    """
     reader = (spark.readStream.schema(text_schema(columns)).option("header", True)
               .option("escape", "\\").option("recursiveFileLookup", True).option("pathGlobFilter", glob)
-              .option("maxFileAge", NO_AGE_LIMIT))
+              .option("maxFileAge", max_file_age))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.csv(root)
 
 
 def ingest_new_files(spark: SparkSession, root: str, columns: Sequence[str], target: str, checkpoint: str,
-                     once: bool = True, every: str = "1 minute", glob: str = "*.csv"):
+                     once: bool = True, every: str = "1 minute", glob: str = "*.csv", max_file_age: str = NO_AGE_LIMIT):
     """Append the records of files not seen before to ``target``, one folder per batch.
 
     The checkpoint remembers which files were read, so a restart neither rereads nor
     skips a file. Returns the streaming query.
     """
-    stream = csv_file_stream(spark, root, columns, glob)
+    stream = csv_file_stream(spark, root, columns, glob, max_file_age=max_file_age)
     builder = stream.writeStream.foreachBatch(batch_writer(target)).option("checkpointLocation", checkpoint)
     return run(builder, once, every)
 
