@@ -48,13 +48,16 @@ def test_only_grouped_rows_reach_a_single_partition(spark, sf_dir):
     assert single and all("HashAggregate" in lines[i + 1] and "partial_" not in lines[i + 1] for i in single)
 
 
-def test_allocation_trims_requests_before_the_shuffle(spark):
+def test_allocation_ranks_only_the_slice_in_which_stock_runs_out(spark):
     requests = spark.range(100).select((F.col("id") % 5).alias("item"), F.col("id").cast("double").alias("price"),
                                        F.timestamp_seconds("id").alias("ts"), F.col("id").alias("event_id"))
     stock = spark.range(5).select(F.col("id").alias("item"), F.lit(3).alias("stock"))
     result = sequences.allocate_stock(requests, stock)
     assert result.collect()[0].filled_requests == 15
-    assert plan_text(result).count("WindowGroupLimit") >= 2
+    lines = result._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    ranking = next(i for i, line in enumerate(lines) if "row_number()" in line)
+    ranked = next(line for line in lines[ranking + 1:] if "Project" not in line)
+    assert "Join Inner" in ranked and "_slice" in ranked
 
 
 def test_latest_pickup_stays_in_the_plan(spark, sf_dir):
