@@ -40,6 +40,23 @@ def test_duplicate_vectors_match_brute_force(vectors):
     assert all(found[i].n_links == 0 and found[i].kept for i in found if i >= 2000)
 
 
+def test_no_link_between_lists_of_unevenly_spread_vectors_is_missed(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "LIST_ROWS", 60)  # 20 lists
+    rng = np.random.default_rng(5)
+    scale = 1 / np.arange(1, 257)
+    base = rng.normal(size=(600, 256)) * scale
+    points = np.concatenate([base, base + rng.normal(size=base.shape) * scale / 4]).astype("f4")
+    unit = points.astype(float) / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.93
+    group = np.arange(len(points))
+    while (group != (group := np.array([group[near].min() for near in linked]))).any():
+        pass
+    table = spark.createDataFrame([(i, p.tolist(), 0) for i, p in enumerate(points)], SCHEMA)
+    found = sorted(embedding_dedup.near_duplicate_vectors(table).collect())
+    assert [r.n_links for r in found] == (linked.sum(axis=1) - 1).tolist()
+    assert [r.component_id for r in found] == group.tolist()
+
+
 def test_nearest_vectors_match_brute_force(vectors):
     rows, table = vectors
     found = nearest.nearest(table, F.col("vec_id") % 20 == 0, k=5, query_block=7, row_block=50).orderBy("query_id", "rank").collect()

@@ -72,24 +72,21 @@ class Quantiser:
             product += (visitors[:, part] @ book.T)[:, code]
         return 1 + (known ** 2).sum(axis=1) - 2 * product <= (reach + error) ** 2 + 1e-9
 
-    def visits(self, unit: np.ndarray, reach: float, spread: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def visits(self, unit: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The list of each vector, and the (vector, list) pairs to look in.
 
-        A neighbour is filed in another list only if it lies beyond the plane halfway between both centroids. In
-        ``width`` dimensions a difference of length ``reach`` seldom has a component over ``spread`` / sqrt(width) of
-        that along one direction, so lists behind farther planes are left out. Up to ``spread`` squared
-        dimensions nothing is.
+        A neighbour within ``reach`` is filed in another list only if it lies beyond the plane halfway between both
+        centroids, so lists behind planes farther than ``reach`` are left out.
         """
         own = nearest_centre(unit, self.lists)
         half = (self.lists ** 2).sum(axis=1) / 2
         score = unit @ self.lists.T - half
         gap = np.linalg.norm(self.lists[own][:, None] - self.lists[None], axis=2)
         best = score[np.arange(len(unit)), own]
-        limit = reach * min(1.0, spread / math.sqrt(unit.shape[1]))
-        return own, *np.nonzero(best[:, None] - score <= limit * gap + 1e-12)
+        return own, *np.nonzero(best[:, None] - score <= reach * gap + 1e-12)
 
 
-def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, spread: float = 5.0) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
     """Link vectors of one label whose cosine is ``least_cosine`` or more.
 
     ``vectors`` has ``vec_id``, ``embedding`` and ``label``. Returns for each row ``vec_id``, ``n_links`` (other rows linked
@@ -103,7 +100,7 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSIN
     classes = materialise(rows.where("compared").groupBy("label", "h1", "h2").agg(
         F.min("vec_id").cast("long").alias("class"), F.count("*").alias("members"), F.first("embedding").alias("embedding"))
         .withColumn("width", F.size("embedding")))
-    found = [_links(classes.where(F.col("width") == r.width), r.n, r.labels, least_cosine, spread) for r in
+    found = [_links(classes.where(F.col("width") == r.width), r.n, r.labels, least_cosine) for r in
              classes.groupBy("width").agg(F.count("*").alias("n"), F.countDistinct("label").alias("labels")).collect()]
     if not found:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias(
@@ -124,7 +121,7 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSIN
                          component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"))
 
 
-def _links(classes: DataFrame, total: int, labels: int, least_cosine: float, spread: float) -> DataFrame:
+def _links(classes: DataFrame, total: int, labels: int, least_cosine: float) -> DataFrame:
     """``class``, ``links`` (rows near it, its own included) and ``root`` (a class it is connected with)."""
     reach = math.sqrt(max(0.0, 2 - 2 * least_cosine))
     share = SAMPLE_ROWS / total
@@ -137,7 +134,7 @@ def _links(classes: DataFrame, total: int, labels: int, least_cosine: float, spr
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 2048) for i in range(0, len(batch), 2048)):
-                own, who, where = coder.visits(_unit(matrix(pa.chunked_array([part.column("embedding")]))), reach, spread)
+                own, who, where = coder.visits(_unit(matrix(pa.chunked_array([part.column("embedding")]))), reach)
                 visits = part.take(pa.array(who))
                 yield pa.RecordBatch.from_arrays([*visits.columns, pa.array(where), pa.array(own[who] == where)],
                                                  names=[*part.schema.names, "list", "home"])
