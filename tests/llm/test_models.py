@@ -83,3 +83,15 @@ def test_languages_of_pages(spark):
     assert all(found[i].text_language is None for i in range(50, 60))
     assert language_id.identify_languages(table, docs.limit(0)).where(F.col("language").isNull()).count() == 62
     assert language_id.identify_languages(table.limit(0), docs).count() == 0
+
+
+def test_clear_text_prevails_over_a_large_host_in_another_language(spark):
+    texts = {"en": "the weather was fine and they went with their friends to the house",
+             "fr": "nous avons mangé une pomme dans le jardin avec les enfants aujourd'hui"}
+    docs = spark.createDataFrame([(text, lang) for lang, text in texts.items()], "text string, lang string")
+    rows = [(i, f"http://{host}/{i}", f'<html lang="{lang}"><p>{texts[lang]}</p>')
+            for i, (host, lang) in enumerate([("big.com", "en"), ("site.fr", "fr")] * 5000)]
+    rows.append((-1, "http://big.com/fr", f'<html lang="en"><p>{texts["fr"]}</p>'))
+    found = language_id.identify_languages(spark.createDataFrame(rows, "page_id long, url string, html string"), docs)
+    assert found.where("page_id = -1").first().language == "fr"
+    assert found.where("page_id >= 0").groupBy("language").count().orderBy("language").collect() == [("en", 5000), ("fr", 5000)]

@@ -22,6 +22,7 @@ from tollgate.llm.url_reputation import host, registered_domain
 
 BUCKETS = 1 << 14
 MOST_EVIDENCE = 20.0   # in natural logarithms: neighbouring trigrams repeat each other's evidence
+MOST_OTHER_EVIDENCE = 15.0   # of all other signs together, so that a clear text prevails on hosts of any size
 SMOOTHING = 5.0
 HIDDEN = re.compile(r"<!--.*?-->|<(script|style|nav)\b.*?</\1\s*>|<[^>]*>", re.S | re.I)
 DECLARED = r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)"
@@ -95,13 +96,14 @@ def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
     hosts = hosts.select("host", F.transform(_shares("n", F.col("prior")), lambda p: F.log(p)).alias("host_evidence"))
 
     joined = signs.join(hosts, "host")
-    evidence = F.zip_with("text", "host_evidence", lambda a, b: a + b)
+    others = F.col("host_evidence")
     for sign in ("declared", "suffix"):
         own = by_host.groupBy(sign).agg(F.array(*total).alias("n")).withColumn("all", by_host.agg(F.array(*total)).scalar())
         likelier = F.zip_with("n", "all", lambda n, every: F.log((n + 1) / (every + len(languages))))
         joined = joined.join(own.select(sign, likelier.alias(f"{sign}_evidence")), sign)
-        evidence = F.zip_with(evidence, f"{sign}_evidence", lambda a, b: a + b)
-    judged = joined.withColumn("evidence", evidence)
+        others = F.zip_with(others, f"{sign}_evidence", lambda a, b: a + b)
+    judged = joined.withColumn("others", others).withColumn("evidence", F.zip_with("text", "others", lambda text, other: (
+        text + MOST_OTHER_EVIDENCE * F.tanh((other - F.array_max("others")) / MOST_OTHER_EVIDENCE))))
     odds = F.aggregate("evidence", F.lit(0.0), lambda total, x: total + F.exp(x - F.array_max("evidence")))
     return judged.select("page_id", F.get(spoken, _best(F.col("evidence"))).alias("language"), (1 / odds).alias("probability"),
                          "text_language", F.when(F.col("declared") != "", F.col("declared")).alias("declared"))
