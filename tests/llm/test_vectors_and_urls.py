@@ -104,3 +104,11 @@ def test_bad_hosts_are_blocked_and_thin_evidence_is_not_enough(spark):
         spark.createDataFrame(labels, "page_id long, bad int")).collect()}
     assert all(found[i].verdict == ("block", "allow")[i % 2] for i in range(400))
     assert found[500].verdict == "allow" and found[500].bad_rate < 0.3
+
+
+def test_new_hosts_under_shared_suffixes_follow_their_own_domain(spark):
+    known = [(f"h{i}.{kind}{i % 5}.co.uk", int(kind == "bad")) for kind in ("bad", "good") for i in range(50)] * 4
+    new = [(f"new.{kind}{i}.co.uk", None) for kind in ("bad", "good") for i in range(5)]
+    rates = {r.host: r.rate for r in url_reputation.host_bad_rates(
+        spark.createDataFrame(known + new, "host string, bad int")).collect()}
+    assert all(rates[f"new.bad{i}.co.uk"] > 0.8 and rates[f"new.good{i}.co.uk"] < 0.2 for i in range(5))

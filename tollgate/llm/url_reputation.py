@@ -12,6 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
+# Suffixes of two labels under which names are registered, by country: the common ones of the Public Suffix List.
+SHARED_SUFFIXES = tuple(f"{kind}.{country}" for country, kinds in {
+    "ar": "com edu gob gov net org", "au": "asn com edu gov id net org", "br": "com edu gov net org",
+    "cn": "ac com edu gov net org", "co": "com edu gov net org", "eg": "com edu gov net org", "es": "com edu gob nom org",
+    "gr": "com edu gov net org", "hk": "com edu gov idv net org", "id": "ac co go or sch web",
+    "il": "ac co gov muni net org", "in": "ac co edu firm gen gov ind net org", "jp": "ac ad co ed go gr lg ne or",
+    "ke": "ac co go ne or", "kr": "ac co go ne or pe re", "mx": "com edu gob net org", "my": "com edu gov net org",
+    "ng": "com edu gov net org", "nz": "ac co geek govt net org school", "ph": "com edu gov net org",
+    "pk": "com edu gov net org", "pl": "com edu gov net org", "pt": "com edu gov org", "sa": "com edu gov net org",
+    "sg": "com edu gov net org", "th": "ac co go in net or", "tr": "bel com edu gen gov net org web",
+    "tw": "com edu gov idv net org", "ua": "com edu gov net org", "uk": "ac co gov ltd me net nhs org plc police",
+    "vn": "com edu gov net org", "za": "ac co gov net org web"}.items() for kind in kinds.split())
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -27,8 +39,9 @@ def path(url: Column) -> Column:
 
 
 def registered_domain(name: Column) -> Column:
-    """The last two labels of a host name."""
-    return F.substring_index(name, ".", -2)
+    """The last two labels of a host name, or three if two form one of SHARED_SUFFIXES."""
+    last = F.substring_index(name, ".", -2)
+    return F.when(last.isin(*SHARED_SUFFIXES), F.substring_index(name, ".", -3)).otherwise(last)
 
 
 def host_bad_rates(outcomes: DataFrame, confidence: float = 1.645) -> DataFrame:
