@@ -35,9 +35,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words a mix of the sources by weight takes from each document."""
-    pieces = mixing.mix(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"))
-    return pieces.groupBy("doc_id", "source", "size", "source_size", "target").agg(
+    """How many words a mix of the sources by weight takes from each document; repeated rows stay apart."""
+    pieces = mixing.mix(read_table(spark, data_dir, "documents").select(
+        "doc_id", "text", "source", F.monotonically_increasing_id().alias("input_row")))
+    return pieces.groupBy("input_row", "doc_id", "source", "size", "source_size", "target").agg(
         F.sum("taken").cast("long").alias("taken")).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
