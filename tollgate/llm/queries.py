@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tollgate.llm import (embedding_dedup, importance, language_id, line_dedup, mixing, nearest, packing, simhash,
-                          toxicity, url_reputation)
+                          token_alignment, toxicity, url_reputation)
 from tollgate.tables import read_table
 
 
@@ -68,3 +70,11 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every page, from its text, markup, address and host."""
     return language_id.identify_languages(read_table(spark, data_dir, "pages"), read_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How well the tokens of a byte-level and a piece tokenizer, in the folder ``tokenizers``, match in each document."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    sides = [token_alignment.TokenizerFile.read(spark, os.path.join(folder, name))
+             for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return token_alignment.alignment_digests(read_table(spark, data_dir, "documents"), *sides)
