@@ -41,7 +41,7 @@ def test_repairs_match_a_search_of_all_paths():
 def test_faults_and_repaired_turns(spark):
     # Invented chat turns.
     rows = [
-        (1, 1, "user", "Hello."), (1, 2, "assistant", "Hi!"),
+        (1, 1, "user", "Hello."), (1, 1, "user", "Hello."), (1, 2, "assistant", "Hi!"),
         (2, 1, "user", "What"), (2, 4, "user", " \n"), (2, 4, "user", "What"), (2, None, "system", "Be brief. "),
         (3, 1, None, None), (4, 7, "assistant", "Sure."), (None, 1, "user", "Who?"), (None, 2, "assistant", "Me."),
     ]
@@ -49,7 +49,7 @@ def test_faults_and_repaired_turns(spark):
                                   "conv_id long, turn long, role string, text string, cost int, audit string")
     got = {row.conv_id: tuple(row)[1:-1] + ([tuple(turn) for turn in row.turns],) for row in repair_conversations(table).collect()}
     assert got == {
-        1: (0, 0, 0, 0, 0, 0, "KK", [("user", "Hello."), ("assistant", "Hi!")]),
+        1: (0, 0, 1, 0, 1, 3, "KDK", [("user", "Hello."), ("assistant", "Hi!")]),
         2: (2, 1, 1, 1, 2, 9, "KKDDI", [("system", "Be brief. "), ("user", "What"), ("assistant", "")]),
         3: (0, 1, 0, 0, 0, 3, "D", []),
         4: (0, 0, 0, 0, 0, 2, "IK", [("user", ""), ("assistant", "Sure.")]),

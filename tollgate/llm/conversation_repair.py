@@ -157,14 +157,14 @@ def repair_conversations(rows: DataFrame) -> DataFrame:
     rows = rows.select("conv_id", "turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text"))).repartition("conv_id")
     copies = Window.partitionBy("conv_id", "role", "text").orderBy("turn")
     said = F.btrim("text", F.lit(SPACE))
-    fault = F.when(said == "", "blank").when(F.row_number().over(copies) > 1, "duplicate").when(
+    fault = F.when(said == "", "blank").when(F.col("copy") > 1, "duplicate").when(
         ~F.substr(said, F.lit(-1)).isin(".", "!", "?"), "truncated")
     initial = F.substr("role", F.lit(1), F.lit(1))
     known = F.when(initial.isin("s", "u", "a"), initial).otherwise("x")
     symbol = F.when(F.col("fault").isin("blank", "duplicate"), "-").when(F.col("fault") == "truncated", F.upper(known))
 
-    turns = rows.select("*", fault.alias("fault")).groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text", symbol.otherwise(known).alias("symbol")))).alias("turns"),
+    turns = rows.select("*", F.row_number().over(copies).alias("copy")).select("*", fault.alias("fault")).groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("turn", "role", "text", "copy", symbol.otherwise(known).alias("symbol")))).alias("turns"),
         *(F.count_if(F.col("fault") == name).alias(name) for name in ("blank", "duplicate", "truncated")),
         (F.max("turn") - F.min("turn") + 1).alias("span"))
     numbers = F.array_size(F.array_distinct(F.array_compact("turns.turn")))
