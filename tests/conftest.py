@@ -10,7 +10,7 @@ import pytest
 from tests.compare import assert_same_rows, duckdb_rows
 
 TABLES = [
-    "trips", "landing_lines", "shop_users", "shop_orders", "shop_products", "city", "country",
+    "trips", "trip_surcharges", "landing_lines", "shop_users", "shop_orders", "shop_order_changes", "shop_products", "city", "country",
     "station", "hackers", "challenges", "difficulty", "submissions", "customer", "nation",
     "region", "orders", "lineitem", "part", "supplier", "events", "documents",
 ]

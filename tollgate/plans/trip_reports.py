@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollgate.operators import trip_quality
+from tollgate.operators import fleet, trip_quality
 from tollgate.operators import trips as ops
 from tollgate.tables import read_table
 
@@ -161,3 +161,13 @@ def vendor_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_revenue_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten routes by revenue."""
     return ops.route_revenue_top(cleaned(spark, data_dir))
+
+
+def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the most trips under way at once and when."""
+    return fleet.peak_trips_under_way(load_trips(spark, data_dir))
+
+
+def taxis_needed_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone, the taxis that must stand ready before the first trip."""
+    return fleet.taxis_needed_by_zone(load_trips(spark, data_dir))
