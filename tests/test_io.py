@@ -156,10 +156,10 @@ def test_jdbc_read_partitioned_and_append(spark, sf_dir, derby):
 
 
 def test_sql_over_view(spark, sf_dir, check_sql):
-    from tollgate.operators.trips_sql import CLEANED_QUALITY_CHECK_SQL
+    from tollgate.operators.trips_sql import RATE_REVENUE_SQL
     from tollgate.plans.table_jobs import sql_over_view
 
-    check_sql(sql_over_view(spark, sf_dir), CLEANED_QUALITY_CHECK_SQL, sf_dir)
+    check_sql(sql_over_view(spark, sf_dir), RATE_REVENUE_SQL, sf_dir)
     top = sql_over_view(spark, sf_dir, "SELECT VendorID, count(*) AS n FROM taxi_data GROUP BY VendorID")
     assert sum(r.n for r in top.collect()) == spark.table("taxi_data").count()
 

@@ -229,9 +229,7 @@ ORDER BY trip_id, VendorID DESC NULLS LAST, tpep_pickup_datetime DESC NULLS LAST
          improvement_surcharge DESC NULLS LAST, total_amount DESC NULLS LAST
 """
 
-CLEANED_QUALITY_CHECK_SQL = f"""WITH {CLEANED_TRIPS}
-SELECT count(*) AS total_records, count(DISTINCT VendorID) AS unique_vendors,
-       min(tpep_pickup_datetime) AS earliest_trip, max(tpep_pickup_datetime) AS latest_trip,
-       avg(Revenue) AS avg_revenue
-FROM cleaned
+RATE_REVENUE_SQL = f"""WITH {CLEANED_TRIPS}
+SELECT RatecodeID, count(*) AS trips, round(sum(Revenue) / sum(trip_distance), 2) AS revenue_per_mile
+FROM cleaned GROUP BY RatecodeID
 """

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tollgate.operators import trips as trip_ops
-from tollgate.plans import incremental, trip_analysis
+from tollgate.plans import incremental, landed_records, trip_analysis, trip_files
 from tollgate.session import work_folder
 from tollgate.sources import exports
 from tollgate.sources.landing import route_files
@@ -19,14 +19,11 @@ from tollgate.tables import read_table
 PUBLISHED_TABLE = "nyc_taxi_data"
 TRIPS_VIEW = "taxi_data"
 
-# Spark SQL run over the trips view by default: the table's quality check.
-VIEW_QUALITY_SQL = f"""
-SELECT COUNT(*) AS total_records,
-       COUNT(DISTINCT VendorID) AS unique_vendors,
-       MIN(tpep_pickup_datetime) AS earliest_trip,
-       MAX(tpep_pickup_datetime) AS latest_trip,
-       AVG(Revenue) AS avg_revenue
+# Spark SQL run over the trips view by default: what a mile brings in at each rate.
+RATE_REVENUE_SQL = f"""
+SELECT RatecodeID, COUNT(*) AS trips, ROUND(SUM(Revenue) / SUM(trip_distance), 2) AS revenue_per_mile
 FROM {TRIPS_VIEW}
+GROUP BY RatecodeID
 """
 
 
@@ -40,7 +37,7 @@ def publish_trips(spark: SparkSession, data_dir: str) -> DataFrame:
                                        report_dir=f"{path}-reports").trips
 
 
-def sql_over_view(spark: SparkSession, data_dir: str, statement: str = VIEW_QUALITY_SQL) -> DataFrame:
+def sql_over_view(spark: SparkSession, data_dir: str, statement: str = RATE_REVENUE_SQL) -> DataFrame:
     """Expose cleaned trips with Revenue as the SQL view ``taxi_data`` and run ``statement``."""
     trip_ops.prepare_trips(read_table(spark, data_dir, "trips")).createOrReplaceTempView(TRIPS_VIEW)
     return spark.sql(statement)
@@ -96,3 +93,28 @@ def route_listed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the files listed in the landing manifest table ``landing_lines``."""
     listed = read_table(spark, data_dir, "landing_lines").select("file_path").distinct()
     return route_files(listed)
+
+
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "landing_lines")
+
+
+def validate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every landed file that has a target."""
+    return landed_records.validate_landing_files(_landed(spark, data_dir))
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions of each customer's master record."""
+    return landed_records.customer_history(_landed(spark, data_dir))
+
+
+def orders_with_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed orders with the customer's record as it stood on the order date."""
+    return landed_records.orders_with_customer_as_of(_landed(spark, data_dir))
+
+
+def load_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed trip files into a typed table; return the malformed lines."""
+    lines = _landed(spark, data_dir).where("file_path LIKE '%/trips/%'")
+    return trip_files.load_trip_files(lines, work_folder(spark, "trip-files"))[1]
