@@ -41,6 +41,33 @@ def test_file_arrivals_exactly_once_across_restarts(spark, tmp_path):
                                                        ("3", "c", "z")]
 
 
+def test_a_batch_that_failed_is_read_again_whole(spark, tmp_path, monkeypatch):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    watch, target, ckpt = (str(tmp_path / p) for p in ("watch", "target", "ckpt"))
+    _write(watch, "a.csv", "RecordId,Name,Notes\n1,a,\n")
+    file_arrivals.ingest_new_files(spark, watch, COLS, target, ckpt)
+    _write(watch, "b.csv", "RecordId,Name,Notes\n2,b,\n")
+
+    writer = file_arrivals.batch_writer
+
+    def failing(folder):   # made-up failure between the records and the ledger
+        def fail(*_):
+            raise RuntimeError("no room")
+        return fail if folder.startswith(ckpt) else writer(folder)
+
+    monkeypatch.setattr(file_arrivals, "batch_writer", failing)
+    with pytest.raises(StreamingQueryException):
+        file_arrivals.ingest_new_files(spark, watch, COLS, target, ckpt)
+    monkeypatch.undo()
+    _write(watch, "c.csv", "RecordId,Name,Notes\n3,c,\n")
+    for _ in range(2):
+        file_arrivals.ingest_new_files(spark, watch, COLS, target, ckpt)
+    got = file_arrivals.ingested_rows(spark, target, COLS)
+    assert sorted(r.RecordId for r in got.collect()) == ["1", "2", "3"]
+
+
 def test_periodic_refresh_appends_arrivals(spark, tmp_path, sf_dir):
     orders = read_table(spark, sf_dir, "shop_orders")
     source, target, ckpt = (str(tmp_path / p) for p in ("src", "tgt", "ckpt"))
@@ -135,3 +162,39 @@ def test_failed_batch_is_replayed_once_after_restart(spark, tmp_path):
     expected = [(str(i), f"n{i}", None) for i in range(3)] + [(str(i), f"n{i}", "x") for i in range(3)]
     assert got == sorted(expected, key=repr)
     assert calls[0] == calls[1]
+
+
+def test_only_changed_files_are_opened_and_folders_stay_few(spark, tmp_path):
+    root, target, manifest = (str(tmp_path / p) for p in ("files", "target", "manifest"))
+    for i in range(40):
+        _write(root, f"d{i % 3}/{i}.csv", f"RecordId,Name,Notes\n{i},n,\n", dt.datetime(2020, 1, 1))
+    changed_files.reload_changed_files(spark, root, COLS, target, manifest, buckets=4)
+    # An unreadable old file shows that it is not opened again.
+    old = os.path.join(root, "d0/0.csv")
+    stamp = os.stat(old)
+    with open(old, "r+", encoding="utf-8") as fh:
+        fh.write("RecordId,Name,Notes\n9")
+    os.utime(old, (stamp.st_atime, stamp.st_mtime))
+    _write(root, "d1/1.csv", "RecordId,Name,Notes\n100,m,\n", dt.datetime(2020, 1, 2))
+    os.remove(os.path.join(root, "d2/2.csv"))
+    got = changed_files.reload_changed_files(spark, root, COLS, target, manifest, buckets=4)
+    assert sorted(int(r.RecordId) for r in got.collect()) == [0, *range(3, 40), 100]
+    assert len([d for d in os.listdir(target) if d.startswith(changed_files.BUCKET)]) <= 4
+
+    one = spark.createDataFrame([("d1/1.csv",)], "file_path string")
+    chosen = changed_files.read_chosen_files(spark, root, one, COLS, "*.csv")
+    assert [r.RecordId for r in chosen.collect()] == ["100"] and _files_read(chosen) == 1
+
+
+def _files_read(df) -> int:
+    """How many CSV files the scan of a collected DataFrame opened."""
+    plan = df._jdf.queryExecution().executedPlan().finalPhysicalPlan()
+    leaves, found = [plan], []
+    while leaves:
+        node = leaves.pop()
+        if "CSV" in node.simpleString(100) and node.metrics().contains("numFiles"):
+            found.append(node.metrics().apply("numFiles").value())
+        stage = node.getClass().getSimpleName().endswith("QueryStageExec")
+        children = node.children()
+        leaves += [node.plan()] if stage else [children.apply(i) for i in range(children.size())]
+    return sum(found)

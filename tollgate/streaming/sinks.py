@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 BATCH_COLUMN = "batch_id"
@@ -31,10 +32,11 @@ def replace_writer(target: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_batches(spark: SparkSession, target: str, schema) -> DataFrame:
-    """The union of all batch folders under ``target`` (empty if none)."""
+def read_batches(spark: SparkSession, target: str, schema, before: int | None = None) -> DataFrame:
+    """The union of all batch folders under ``target`` (empty if none), or of those ``before`` a batch."""
     try:
-        return spark.read.parquet(target).drop(BATCH_COLUMN)
+        batches = spark.read.parquet(target)
+        return (batches if before is None else batches.where(F.col(BATCH_COLUMN) < before)).drop(BATCH_COLUMN)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
