@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import html
 import random
+import re
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, odd_rows, prose
@@ -95,3 +99,30 @@ def test_clear_text_prevails_over_a_large_host_in_another_language(spark):
     found = language_id.identify_languages(spark.createDataFrame(rows, "page_id long, url string, html string"), docs)
     assert found.where("page_id = -1").first().language == "fr"
     assert found.where("page_id >= 0").groupBy("language").count().orderBy("language").collect() == [("en", 5000), ("fr", 5000)]
+
+
+def test_visible_text_of_made_up_markup():
+    """Against the same rules as one regular expression, which is slow where tags are never closed."""
+    hidden = re.compile(r"<!--.*?-->|<(script|style|nav)\b.*?</\1\s*>|<[^>]*>", re.S | re.I)
+    rng = random.Random(9)
+    pieces = ["<nav>", "</nav >", "<NAV x>", "</Nav>", "<script", "</script>", "<style>", "</style>", "<!--", "-->", "<", ">", "a", "b ",
+              "<p>", "<navy>", "&lt;", "<!-->", "\n", "-", "</nav", "<b <i>"]
+    for _ in range(20_000):
+        page = "".join(rng.choices(pieces, k=rng.randint(0, 12)))
+        assert language_id.page_text(page) == html.unescape(hidden.sub(" ", page)), page
+
+
+@pytest.mark.parametrize("tag", ["<nav>", "<!--", "<", "<script", "<html lang", "</nav"])
+def test_a_megabyte_of_unclosed_tags_is_read_in_a_moment(tag):
+    page = tag * (1_000_000 // len(tag))
+    started = time.perf_counter()
+    language_id.trigrams(language_id.page_text(page))
+    assert time.perf_counter() - started < 1
+
+
+def test_hostile_and_repeated_pages_are_judged_whole(spark):
+    docs = spark.createDataFrame([("the cat and the dog " * 9, "en"), ("le chat et la souris " * 9, "fr")], "text string, lang string")
+    pages = [(1, None, "<html <html lang " * 60_000 + ">the dog and the cat"), (2, "http://a.fr/", None), (2, "http://a.fr/", None),
+             (3, "http://b.fr/", "<p>et la souris et le chat</p>"), (3, "http://b.fr/", "<p>et la souris et le chat</p>")]
+    found = language_id.identify_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), docs).collect()
+    assert sorted((r.page_id, r.language) for r in found) == [(1, "en"), (2, "fr"), (2, "fr"), (3, "fr"), (3, "fr")]

@@ -57,6 +57,19 @@ def test_no_link_between_lists_of_unevenly_spread_vectors_is_missed(spark, monke
     assert [r.component_id for r in found] == group.tolist()
 
 
+def test_filing_vectors_in_many_lists_takes_little_memory():
+    import tracemalloc
+
+    rng = np.random.default_rng(1)
+    coder = embedding_dedup.Quantiser(rng.normal(size=(700, 64)), 5)
+    coder.lists = rng.normal(size=(2000, 64))
+    unit = rng.normal(size=(2048, 64))
+    tracemalloc.start()
+    coder.visits(unit / np.linalg.norm(unit, axis=1, keepdims=True), 0.37)
+    assert tracemalloc.get_traced_memory()[1] < 200e6
+    tracemalloc.stop()
+
+
 def test_nearest_vectors_match_brute_force(vectors):
     rows, table = vectors
     found = nearest.nearest(table, F.col("vec_id") % 20 == 0, k=5, query_block=7, row_block=50).orderBy("query_id", "rank").collect()

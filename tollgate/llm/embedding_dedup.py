@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,12 @@ class Quantiser:
         self.parts = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
         self.books = [kmeans(rest[:, p], CODES) for p in self.parts]
 
+    @cached_property
+    def gaps(self) -> np.ndarray:
+        """The distances between all coarse centroids."""
+        squares = (self.lists ** 2).sum(axis=1)
+        return np.sqrt(np.maximum(squares[:, None] + squares - 2 * self.lists @ self.lists.T, 0))
+
     def encode(self, unit: np.ndarray, at: int) -> np.ndarray:
         """Codes of vectors filed in list ``at``: a column for each subspace."""
         rest = unit - self.lists[at]
@@ -81,9 +88,8 @@ class Quantiser:
         own = nearest_centre(unit, self.lists)
         half = (self.lists ** 2).sum(axis=1) / 2
         score = unit @ self.lists.T - half
-        gap = np.linalg.norm(self.lists[own][:, None] - self.lists[None], axis=2)
         best = score[np.arange(len(unit)), own]
-        return own, *np.nonzero(best[:, None] - score <= reach * gap + 1e-12)
+        return own, *np.nonzero(best[:, None] - score <= reach * self.gaps[own] + 1e-7)   # more than any rounding
 
 
 def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:

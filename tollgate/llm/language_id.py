@@ -24,13 +24,31 @@ BUCKETS = 1 << 14
 MOST_EVIDENCE = 20.0   # in natural logarithms: neighbouring trigrams repeat each other's evidence
 MOST_OTHER_EVIDENCE = 15.0   # of all other signs together, so that a clear text prevails on hosts of any size
 SMOOTHING = 5.0
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|nav)\b.*?</\1\s*>|<[^>]*>", re.S | re.I)
-DECLARED = r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)"
+OPENING = re.compile(r"<(?:(!--)|(script|style|nav)\b)?", re.I)
+CLOSING = {"!--": re.compile("-->"), None: re.compile(">")} | {
+    name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "nav")}
+DECLARED = r"(?i)<html\b[^<>]*?\blang\s*=\s*[\"']?([a-z]+)"
 
 
 def page_text(markup: str) -> str:
-    """What a reader sees of a page, without its navigation."""
-    return html.unescape(HIDDEN.sub(" ", markup))
+    """What a reader sees of a page, without its navigation. An element that is never closed hides only its tag.
+
+    The page is read once, whatever its tags: an ending that was not found is not searched for again.
+    """
+    kept, at, missing = [], 0, set()
+    for opening in OPENING.finditer(markup):
+        if None in missing:   # without another > nothing ends any more
+            break
+        if opening.start() < at:
+            continue
+        for ending in (opening[1] or (opening[2] or "").lower() or None, None):
+            end = None if ending in missing else CLOSING[ending].search(markup, opening.end())
+            if end:
+                kept.append(markup[at:opening.start()])
+                at = end.end()
+                break
+            missing.add(ending)
+    return html.unescape(" ".join([*kept, markup[at:]]))
 
 
 def trigrams(text: str) -> np.ndarray:
@@ -65,7 +83,9 @@ def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
 
     ``pages`` has ``page_id``, ``url`` and ``html``; ``docs`` has ``text`` and ``lang``, of which the models are learnt. Returns
     ``page_id``, ``language``, ``probability``, ``text_language`` (by the text alone; null without text) and ``declared``.
-    Pages without text are judged by the other signs. Without documents the language is null.
+    Pages without text are judged by the other signs, and pages without an address as if they shared a nameless host. Of equally
+    likely languages the first by name is taken. Pages of any length count whole, repeated rows each. Without documents the
+    language is null.
     """
     languages, table = language_models(docs)
     if not languages:
@@ -75,7 +95,7 @@ def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("array<double>")
     def likelihoods(markup: pd.Series) -> pd.Series:
-        return markup.map(lambda page: _tempered(table[:, trigrams(page_text(page))].sum(axis=1)))
+        return markup.map(lambda page: _tempered(table @ np.bincount(trigrams(page_text(page)), minlength=BUCKETS)))
 
     name = host(F.col("url"))
     signs = materialise(pages.select(
