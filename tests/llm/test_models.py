@@ -31,7 +31,7 @@ def labelled_prose(count):
 
 def test_toxicity_of_unseen_documents(spark):
     rows = labelled_prose(900)
-    docs = documents(spark, [r[:3] for r in rows] + odd_rows(random.Random(2))).drop("score")
+    docs = documents(spark, [r[:3] for r in rows] + odd_rows(random.Random(2)))
     labels = spark.createDataFrame([(r[0], r[3]) for r in rows if r[0] % 3], "doc_id long, toxic int")
     model = toxicity.train(docs, labels)
     found = {r.doc_id: r for r in toxicity.score_toxicity(docs, model).collect()}

@@ -20,6 +20,7 @@ from tollgate.llm.common import materialise, words
 
 MIX_SHARE = 1.5
 MOST_PASSES = 2
+DRAWN = ["size", "source_size", "target", "shard", "slot", "first_word", "taken"]
 WEIGHTS = (5, 2, 1)
 STEP = 2_147_483_647  # a prime: times any block number, modulo the number of blocks, it permutes them
 
@@ -60,8 +61,17 @@ def mix(docs: DataFrame, weights: tuple = WEIGHTS, share: float = MIX_SHARE, blo
     and the piece drawn: ``shard``, ``slot`` (its place in the source's draw), ``first_word`` (from 0) and
     ``taken`` (words); with ``texts``, ``text`` holds only the words of the piece. A document has as many rows as pieces were drawn from it, or one with ``taken`` 0 and
     no shard. The words taken from a source are its target, rounded; no word is taken over MOST_PASSES times.
-    Null and blank texts have size 0. The same rows give the same mix.
+    Null and blank texts have size 0. The same rows give the same mix. Columns of ``docs`` with one of these names are
+    replaced (``mixed_documents`` keeps them).
     """
+    drawn = _draw(docs, weights, share, block_words, shard_words, rows_per_bucket, texts)
+    kept = [F.col("piece.text") if texts and c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c not in DRAWN]
+    return drawn.select(*kept, *DRAWN)
+
+
+def _draw(docs: DataFrame, weights: tuple = WEIGHTS, share: float = MIX_SHARE, block_words: int = 1024,
+          shard_words: int = 1 << 24, rows_per_bucket: int = 50_000, texts: bool = False) -> DataFrame:
+    """The pieces of a mix: the columns DRAWN, the input's ``row`` and, with ``texts``, the text of the ``piece``."""
     names = docs.columns
     row = F.struct(*(F.col(f"`{c}`") for c in names)).alias("row")
     sized = docs.select(row, "source", F.size(words(F.col("text"))).cast("long").alias("size"),
@@ -103,10 +113,7 @@ def mix(docs: DataFrame, weights: tuple = WEIGHTS, share: float = MIX_SHARE, blo
     drawn = drawn.withColumns({"slot": F.col("piece.slot"), "first_word": F.coalesce("piece.first_word", F.lit(0)),
                                "taken": F.coalesce("piece.taken", F.lit(0))})
     # There is a slot for every block, more than Spark can foresee here, so they must not be broadcast.
-    drawn = drawn.join(_shards(plan, block_words, shard_words).hint("merge"), ["number", "slot"], "left")
-    out = ["size", "source_size", "target", "shard", "slot", "first_word", "taken"]
-    kept = [F.col("piece.text") if texts and c == "text" else F.col("row")[c].alias(c) for c in names if c not in out]
-    return drawn.select(*kept, *out)
+    return drawn.join(_shards(plan, block_words, shard_words).hint("merge"), ["number", "slot"], "left").select("row", "piece", *DRAWN)
 
 
 def _slot(block: Column, number: Column) -> Column:
@@ -163,7 +170,6 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     A piece's words are joined by single spaces unless the piece is the whole document.
     """
-    mixed = mix(docs, texts=True, **options).where("taken > 0")
-    if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast("long"))
-    return mixed.select(*(F.col(f"`{c}`") for c in docs.columns))
+    own = {"text": F.col("piece.text"), "n_chars": F.length("piece.text").cast("long")}
+    return _draw(docs, texts=True, **options).where("taken > 0").select(
+        *(own.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

@@ -1,11 +1,12 @@
 """Toxicity scores from class-conditional Kneser-Ney language models.
 
-One word-pair model is learnt from documents labelled toxic and one from ordinary ones. Both discount
-what they have seen and hand the rest to word counts of their class, and those in turn to counts shared
-by both: in how many documents of the whole corpus a word occurs. A document's evidence is the mean over its
-words of how much likelier the toxic model finds them. Expressions that both models find about as likely,
-which only tell languages and subjects apart, and ratios that rest on few sightings count little or nothing.
-A logistic curve fitted on labelled documents that the models haven't seen turns the evidence into a score.
+One model is learnt from documents labelled toxic and one from ordinary ones. Both discount what they have seen, and hand the
+rest to backoff counts that they share: in how many documents of the whole corpus, whatever their labels, a word occurs. So a
+word that neither class has seen, or each only once or twice, says little for either.
+
+A document is judged by two length-normalised comparisons of its likelihoods under both models: the mean over its words of
+the log ratio, and the log of the mean ratio, which a few toxic words in a long text still raise. A logistic curve fitted on
+labelled documents that the models haven't seen turns them into a score.
 """
 
 from __future__ import annotations
@@ -18,17 +19,15 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tollgate.llm.common import join_labels, materialise
 
 BUCKETS = 1 << 20
 DISCOUNT = 0.75
 CUTOFF = 0.3
-LEAST_RATIO = 1.5    # natural logarithm; weaker evidence counts as none
-DOUBT = 5            # sightings at which a ratio counts half
+MOST_RATIO = 8.0   # natural logarithm, of one word in the mean ratio
 TO_SPACE = bytes(32 if re.match(rb"[\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]", bytes([c])) else c for c in range(256))
-WORDS_AT_ONCE = 1 << 20
 
 
 def word_codes(text: str) -> np.ndarray:
@@ -39,163 +38,89 @@ def word_codes(text: str) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """Evidence tables and the logistic curve over them. Their size has a fixed bound."""
-
-    word: np.ndarray       # by word: log of toxic over ordinary probability
-    pairs: np.ndarray      # sorted codes of pairs that say more than their second word
-    pair: np.ndarray       # what each adds to the evidence of that word
-    curve: np.ndarray      # weight of the word evidence, weight of the pair evidence, constant
-
-    def evidence(self, texts: list[str]) -> np.ndarray:
-        """Mean word and pair evidence of each text; zero for a text without words."""
-        out = np.zeros((len(texts), 2))
-        held: list[np.ndarray] = []
-        first = 0
-        for i, text in enumerate(texts):
-            held.append(word_codes(text))
-            if sum(map(len, held)) >= WORDS_AT_ONCE or i + 1 == len(texts):
-                out[first:i + 1] = self._means(held)
-                held, first = [], i + 1
-        return out
-
-    def _means(self, codes: list[np.ndarray]) -> np.ndarray:
-        lengths = np.array([len(c) for c in codes])
-        flat, owner = np.concatenate(codes), np.repeat(np.arange(len(codes)), lengths)
-        seen = np.zeros(len(flat))
-        if len(flat) > 1 and len(self.pairs):
-            follows = np.flatnonzero(owner[1:] == owner[:-1]) + 1
-            keys = flat[follows - 1] * BUCKETS + flat[follows]
-            at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-            seen[follows] = np.where(self.pairs[at] == keys, self.pair[at], 0)
-        sums = [np.bincount(owner, weights=w, minlength=len(codes)) for w in (self.word[flat], seen)]
-        return np.stack(sums, axis=1) / np.maximum(lengths, 1)[:, None]
+    """Both models as one table, and the logistic curve. Their size has a fixed bound."""
+
+    ratio: np.ndarray      # by word: log of toxic over ordinary probability
+    curve: np.ndarray      # weight of the mean log ratio, weight of the log mean ratio, constant
+
+    def evidence(self, text: str) -> tuple[float, float]:
+        """The mean log ratio and the log mean ratio of a text; zero for a text without words."""
+        ratios = self.ratio[word_codes(text)]
+        return (ratios.mean(), np.log(np.exp(np.minimum(ratios, MOST_RATIO)).mean())) if len(ratios) else (0.0, 0.0)
 
     def score(self, texts: list[str]) -> np.ndarray:
         """Between 0 and 1 for each text, higher if a toxic label is likelier."""
-        return 1 / (1 + np.exp(-np.clip(self.evidence(texts) @ self.curve[:2] + self.curve[2], -50, 50)))
+        found = np.array([self.evidence(text) for text in texts], dtype=float).reshape(-1, 2)
+        return 1 / (1 + np.exp(-np.clip(found @ self.curve[:2] + self.curve[2], -50, 50)))
 
 
-def train(docs: DataFrame, labelled: DataFrame, most_pair_docs: int = 20_000, most_curve_docs: int = 20_000) -> ToxicityModel | None:
+def train(docs: DataFrame, labelled: DataFrame, most_curve_docs: int = 20_000) -> ToxicityModel | None:
     """Fit the model on ``docs`` (``doc_id``, ``text``) and ``labelled`` (``doc_id``, ``toxic`` 0 or 1).
 
-    Word counts cover all documents and all labels. Word pairs come from at most about ``most_pair_docs``
-    labelled documents, the curve from at most about ``most_curve_docs`` others, both chosen by a hash of doc_id.
+    Word counts cover all documents and all labels but those for the curve, which comes from at most about
+    ``most_curve_docs`` labelled documents, chosen by a hash of doc_id. Repeated rows count each time.
     Returns None if either class has no labelled document.
     """
     labelled = materialise(labelled.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id")
                            .agg(F.max("toxic").cast("int").alias("toxic")))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    total = labelled.count()
-    labelled = labelled.withColumn("use", F.when(F.pmod(F.hash("doc_id"), F.lit(4)) == 0, F.when(
-        draw < 4 * most_curve_docs / max(total, 1), "curve").otherwise("words")).when(
-        draw < most_pair_docs / max(total, 1), "pairs").otherwise("words"))
-    texts = join_labels(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), labelled)
-
-    counts = texts.select("text", F.when(F.col("use") != "curve", F.col("toxic")).alias("toxic"),
-                          (F.col("use") == "pairs").alias("pairs")).mapInArrow(
-        _count, "before long, word long, docs long, toxic long, ordinary long")
-    counts = materialise(counts.groupBy("before", "word").agg(*(F.sum(c).alias(c) for c in ("docs", "toxic", "ordinary"))))
-    model = _estimate(counts)
-    sample = texts.where("use = 'curve'").select("text", "toxic")
-    if model is None:
+    for_curve = (F.pmod(F.hash("doc_id"), F.lit(4)) == 0) & (draw < 4 * most_curve_docs / max(labelled.count(), 1))
+    texts = join_labels(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")),
+                        labelled.withColumn("for_curve", for_curve))
+
+    counts = texts.select("text", F.when(~F.col("for_curve"), F.col("toxic")).alias("toxic")).mapInArrow(
+        _count, "word long, docs long, toxic long, ordinary long")
+    counts = counts.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("docs", "toxic", "ordinary"))).toArrow()
+    ratio = _log_ratios(*(c.to_numpy() for c in counts.columns))
+    if ratio is None:
         return None
+    model = ToxicityModel(ratio, np.zeros(3))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = model.evidence(batch.column(0).to_pylist())
-            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1]), batch.column(1)],
-                                             names=["word", "pair", "toxic"])
+            found = [model.evidence(text) for text in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.float64()) for c in zip(*found)), batch.column(1)],
+                                             names=["log_ratio", "ratio", "toxic"])
 
-    rows = sample.mapInArrow(measure, "word double, pair double, toxic int").toArrow()
+    rows = texts.where("for_curve").select("text", "toxic").mapInArrow(measure, "log_ratio double, ratio double, toxic int").toArrow()
     x = np.stack([rows.column(i).to_numpy() for i in range(2)], axis=1)
     model.curve = fit_curve(x, rows.column(2).to_numpy().astype(float))
     return model
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of one task: for words how many documents hold them and how often each class does; for pairs
-    of the chosen documents how often each class has them."""
+    """For each word of one task: how many documents hold it, and how often either class does."""
     totals = np.zeros((3, BUCKETS), dtype=np.int64)
-    pairs: tuple[list, list] = ([], [])
     for batch in batches:
-        for text, toxic, paired in zip(*(c.to_pylist() for c in batch.columns)):
+        for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
             codes = word_codes(text)
-            totals[0, np.unique(codes)] += 1
+            words, times = np.unique(codes, return_counts=True)
+            totals[0, words] += 1
             if toxic is not None:
-                np.add.at(totals[2 - toxic], codes, 1)
-                if paired:
-                    pairs[toxic].append(codes[:-1] * BUCKETS + codes[1:])
-        for toxic in (0, 1):
-            if sum(map(len, pairs[toxic])) >= WORDS_AT_ONCE:
-                yield _pair_rows(pairs[toxic], toxic)
-                pairs[toxic].clear()
-    for toxic in (0, 1):
-        if pairs[toxic]:
-            yield _pair_rows(pairs[toxic], toxic)
+                totals[2 - toxic, words] += times
     words = np.flatnonzero(totals[0])
-    yield _rows(np.full(len(words), -1), words, *totals[:, words])
-
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (words, *totals[:, words])], names=["word", "docs", "toxic", "ordinary"])
 
-def _pair_rows(codes: list[np.ndarray], toxic: int) -> pa.RecordBatch:
-    keys, counts = np.unique(np.concatenate(codes), return_counts=True)
-    none = np.zeros_like(counts)
-    return _rows(keys // BUCKETS, keys % BUCKETS, none, *((counts, none) if toxic else (none, counts)))
 
-
-def _rows(*columns: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns],
-                                      names=["before", "word", "docs", "toxic", "ordinary"])
-
-
-def _estimate(counts: DataFrame) -> ToxicityModel | None:
-    """Kneser-Ney probabilities of both classes, as differences of their logarithms."""
-    words = counts.where("before < 0").select("word", "docs", "toxic", "ordinary").toArrow()
-    at, docs, *by_class = (c.to_numpy() for c in words.columns)
-    shared = np.ones(BUCKETS)
-    shared[at] += docs
+def _log_ratios(words: np.ndarray, docs: np.ndarray, *by_class: np.ndarray) -> np.ndarray | None:
+    """By word: the log of its Kneser-Ney probability in toxic text over that in ordinary text."""
+    if not all(own.sum() for own in by_class):
+        return None
+    shared = np.full(BUCKETS, 0.5)
+    shared[words] += docs
     shared /= shared.sum()
-    word = []
+    logs = []
     for own in by_class:
-        if not own.sum():
-            return None
-        seen = np.zeros(BUCKETS)
-        seen[at] = np.maximum(own - DISCOUNT, 0)
-        word.append((seen + DISCOUNT * (own > 0).sum() * shared) / own.sum())
-
-    # Pairs seen only once are left to the word counts; so is the share of probability discounted from others.
-    pairs = counts.where("before >= 0")
-    follow = pairs.groupBy("before").agg(*(F.sum(c).alias(c) for c in ("toxic", "ordinary"))).toArrow()
-    known = pairs.where("toxic + ordinary > 1").select(
-        (F.col("before") * BUCKETS + F.col("word")).alias("pair"), "toxic", "ordinary").orderBy("pair").toArrow()
-    keys = known.column(0).to_numpy()
-    before, after = keys // BUCKETS, keys % BUCKETS
-    left, given = [], []
-    for i in (1, 2):
-        total = np.zeros(BUCKETS)
-        total[follow.column(0).to_numpy()] = follow.column(i).to_numpy()
-        seen = np.maximum(known.column(i).to_numpy() - DISCOUNT, 0)
-        rest = 1 - np.bincount(before, weights=seen, minlength=BUCKETS) / np.maximum(total, 1)
-        left.append(rest)
-        given.append(seen / np.maximum(total[before], 1) + rest[before] * word[i - 1][after])
-    seen = np.zeros((2, BUCKETS))
-    seen[:, at] = by_class
-    evidence = _firm(np.log(word[0]) - np.log(word[1]), *seen)
-    pair = _firm(np.log(given[0]) - np.log(given[1]), *(known.column(i).to_numpy() for i in (1, 2))) - evidence[after]
-    more = pair > 0
-    return ToxicityModel(evidence.astype("f4"), keys[more], pair[more].astype("f4"), np.array([1.0, 1.0, 0.0]))
-
-
-def _firm(ratio: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """Ratios weighted by how often an expression was seen, for equally large classes; none below LEAST_RATIO."""
-    seen = toxic + ordinary * toxic.sum() / max(ordinary.sum(), 1)
-    weighted = ratio * seen / (seen + DOUBT)
-    return np.where(weighted >= LEAST_RATIO, weighted, 0)
+        known = np.zeros(BUCKETS)
+        known[words] = np.maximum(own - DISCOUNT, 0)
+        logs.append(np.log((known + DISCOUNT * (own > 0).sum() * shared) / own.sum()))
+    return (logs[0] - logs[1]).astype("f4")
 
 
 def fit_curve(x: np.ndarray, toxic: np.ndarray, steps: int = 50, penalty: float = 1e-3) -> np.ndarray:
     """Weights and constant of a logistic regression, by Newton's method on scaled columns."""
     if not len(x) or toxic.min() == toxic.max():
-        return np.array([50.0, 0.0, -2.0])
+        return np.array([0.0, 4.0, -4.0])
     scale = np.maximum(x.std(axis=0), 1e-9)
     columns = np.c_[x / scale, np.ones(len(x))]
     weights = np.zeros(3)
@@ -210,14 +135,21 @@ def fit_curve(x: np.ndarray, toxic: np.ndarray, steps: int = 50, penalty: float
     return weights / [*scale, 1]
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel | None, cutoff: float = CUTOFF) -> DataFrame:
-    """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 if the score reaches ``cutoff``, else 0).
-
-    Null and empty texts are scored as texts without evidence. Without a model all scores are 0.
-    """
+def toxicity_score(text: Column, model: ToxicityModel | None) -> Column:
+    """The score (0 to 1) of a text. Null and empty texts are scored as texts without evidence; without a model all are 0."""
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(model.score(texts.tolist()))
 
-    value = F.lit(0.0) if model is None else score(F.coalesce("text", F.lit("")))
-    return docs.withColumn("score", value).withColumn("predicted", (F.col("score") >= cutoff).cast("int"))
+    return F.lit(0.0) if model is None else score(F.coalesce(text, F.lit("")))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel | None, cutoff: float = CUTOFF) -> DataFrame:
+    """``doc_id``, ``score`` and ``predicted`` (1 if the score reaches ``cutoff``, else 0) of each row of ``docs``."""
+    return docs.select("doc_id", toxicity_score(F.col("text"), model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= cutoff).cast("int"))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel | None, cutoff: float = CUTOFF) -> DataFrame:
+    """The rows of ``docs`` whose score stays below ``cutoff``, with all their columns as they are."""
+    return docs.where(toxicity_score(F.col("text"), model) < cutoff)
