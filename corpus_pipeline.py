@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences, in stages that each read what the last one wrote."""
+"""From raw documents to packed training sequences, in stages that each read what the last one wrote.
+
+No stage needs a value in any column: null and blank texts pass until the sources are mixed, null sources count as one source,
+and repeated rows are copies of one another. Columns that stages do not need keep their values, whatever their names.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +16,7 @@ from tollgate.tables import read_table
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops the documents that the toxicity models reject."""
     model = toxicity.train(docs, read_table(spark, data_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
+    return toxicity.drop_toxic(docs, model)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
