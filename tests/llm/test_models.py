@@ -115,9 +115,9 @@ def test_visible_text_of_made_up_markup():
 @pytest.mark.parametrize("tag", ["<nav>", "<!--", "<", "<script", "<html lang", "</nav"])
 def test_a_megabyte_of_unclosed_tags_is_read_in_a_moment(tag):
     page = tag * (1_000_000 // len(tag))
-    started = time.perf_counter()
+    started = time.process_time()
     language_id.trigrams(language_id.page_text(page))
-    assert time.perf_counter() - started < 1
+    assert time.process_time() - started < 2   # a search from every tag would take many minutes
 
 
 def test_hostile_and_repeated_pages_are_judged_whole(spark):

@@ -25,7 +25,7 @@ MOST_EVIDENCE = 20.0   # in natural logarithms: neighbouring trigrams repeat eac
 MOST_OTHER_EVIDENCE = 15.0   # of all other signs together, so that a clear text prevails on hosts of any size
 SMOOTHING = 5.0
 OPENING = re.compile(r"<(?:(!--)|(script|style|nav)\b)?", re.I)
-CLOSING = {"!--": re.compile("-->"), None: re.compile(">")} | {
+CLOSING = {"!--": re.compile("-->")} | {
     name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "nav")}
 DECLARED = r"(?i)<html\b[^<>]*?\blang\s*=\s*[\"']?([a-z]+)"
 
@@ -37,17 +37,20 @@ def page_text(markup: str) -> str:
     """
     kept, at, missing = [], 0, set()
     for opening in OPENING.finditer(markup):
-        if None in missing:   # without another > nothing ends any more
-            break
         if opening.start() < at:
             continue
-        for ending in (opening[1] or (opening[2] or "").lower() or None, None):
-            end = None if ending in missing else CLOSING[ending].search(markup, opening.end())
-            if end:
-                kept.append(markup[at:opening.start()])
-                at = end.end()
-                break
-            missing.add(ending)
+        name, end = opening[1] or (opening[2] or "").lower(), 0
+        if name and name not in missing:
+            found = CLOSING[name].search(markup, opening.end())
+            if found:
+                end = found.end()
+            else:
+                missing.add(name)
+        end = end or markup.find(">", opening.end()) + 1
+        if not end:   # without another > nothing ends any more
+            break
+        kept.append(markup[at:opening.start()])
+        at = end
     return html.unescape(" ".join([*kept, markup[at:]]))
 
 
