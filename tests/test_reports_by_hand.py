@@ -83,3 +83,13 @@ def test_leaderboard_sums_the_best_score_of_each_challenge(spark):
                                         "hacker_id long, challenge_id long, score int")
     found = relational.contest_leaderboard(hackers, submissions).collect()
     assert [tuple(r) for r in found] == [(1, "Ada", 10), (2, "Bo", 10)]
+
+
+def test_totals_that_do_not_add_up(spark):
+    """trip() leaves the surcharge out of the total, so only trips without one add up."""
+    rows = [trip(1), trip(2), trip(2), trip(3), trip(4)]
+    surcharges = spark.createDataFrame([(1, 0.0), (2, 2.5), (4, None), (9, 1.0)], "trip_id long, congestion_surcharge double")
+    found = trip_quality.reconcile_trip_charges(spark.createDataFrame(rows, TRIP_COLUMNS), surcharges)
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        (2, 10.0, 12.5, -2.5, "mismatch"), (2, 10.0, 12.5, -2.5, "mismatch"), (3, 10.0, None, None, "incomplete"),
+        (4, 10.0, None, None, "incomplete")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,3 +53,21 @@ def dedupe_trip_records(trips: DataFrame, key: str = "trip_id") -> DataFrame:
     others = [c for c in trips.columns if c != key]
     record = F.struct(*[F.col(c) for c in others])
     return trips.groupBy(key).agg(F.max(record).alias("r")).select(key, *[F.col(f"r.{c}").alias(c) for c in others])
+
+
+CHARGES = ("fare_amount", "extra", "mta_tax", "improvement_surcharge", "tip_amount", "tolls_amount", "congestion_surcharge")
+
+
+def reconcile_trip_charges(trips: DataFrame, surcharges: DataFrame) -> DataFrame:
+    """The trip records whose total is not the sum of their charges.
+
+    ``surcharges`` has the ``congestion_surcharge`` of each ``trip_id``. Returns ``trip_id``, ``total_amount``, the sum of the
+    ``charges``, the ``difference`` (both to the cent) and the ``problem``: ``incomplete`` if an amount is null or the trip has no
+    surcharge row, ``mismatch`` if total and sum differ by more than half a cent. Repeated records are checked singly.
+    """
+    charges = reduce(lambda total, name: total + F.col(name), CHARGES[1:], F.col(CHARGES[0]))
+    summed = trips.join(surcharges.select("trip_id", "congestion_surcharge"), "trip_id", "left").select(
+        "trip_id", "total_amount", charges.alias("charges"), (F.col("total_amount") - charges).alias("difference"))
+    problem = F.when(F.col("difference").isNull(), "incomplete").when(F.abs("difference") > 0.005, "mismatch")
+    return summed.select("trip_id", "total_amount", F.round("charges", 2).alias("charges"),
+                         F.round("difference", 2).alias("difference"), problem.alias("problem")).where("problem IS NOT NULL")

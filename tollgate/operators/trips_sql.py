@@ -233,3 +233,13 @@ RATE_REVENUE_SQL = f"""WITH {CLEANED_TRIPS}
 SELECT RatecodeID, count(*) AS trips, round(sum(Revenue) / sum(trip_distance), 2) AS revenue_per_mile
 FROM cleaned GROUP BY RatecodeID
 """
+
+RECONCILE_TRIP_CHARGES_SQL = """
+WITH summed AS (
+  SELECT t.trip_id, total_amount, fare_amount + extra + mta_tax + improvement_surcharge + tip_amount + tolls_amount
+         + congestion_surcharge AS charges
+  FROM trips t LEFT JOIN trip_surcharges s ON s.trip_id = t.trip_id)
+SELECT trip_id, total_amount, round(charges, 2) AS charges, round(total_amount - charges, 2) AS difference,
+       CASE WHEN total_amount - charges IS NULL THEN 'incomplete' ELSE 'mismatch' END AS problem
+FROM summed WHERE total_amount - charges IS NULL OR abs(total_amount - charges) > 0.005
+"""

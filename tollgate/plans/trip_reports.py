@@ -171,3 +171,8 @@ def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
 def taxis_needed_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone, the taxis that must stand ready before the first trip."""
     return fleet.taxis_needed_by_zone(load_trips(spark, data_dir))
+
+
+def reconcile_trip_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip records whose total is not the sum of their charges."""
+    return trip_quality.reconcile_trip_charges(load_trips(spark, data_dir), read_table(spark, data_dir, "trip_surcharges"))
