@@ -7,7 +7,9 @@ Output goes to a fresh folder under the session's ``spark.checkpoint.dir`` (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tollgate.operators import fares
 from tollgate.operators import trips as trip_ops
 from tollgate.plans import incremental, landed_records, trip_analysis, trip_files
 from tollgate.session import work_folder
@@ -55,6 +57,15 @@ def advanced_trip_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_analysis.advanced_trip_analysis(read_table(spark, data_dir, "trips"), out).trips
 
 
+def estimate_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated and actual fares of every tenth trip id, from a stored model of all other trips."""
+    trips = trip_ops.clean_trips(read_table(spark, data_dir, "trips"))
+    held_out = F.coalesce(F.col("trip_id") % 10 == 0, F.lit(False))
+    model = work_folder(spark, "fare-model")
+    fares.learn_fares(trips.where(~held_out), model)
+    return fares.estimate_fares(trips.where(held_out), model).select("trip_id", "fare_amount", "estimated_fare")
+
+
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shop_orders")
 
