@@ -125,3 +125,40 @@ def test_new_hosts_under_shared_suffixes_follow_their_own_domain(spark):
     rates = {r.host: r.rate for r in url_reputation.host_bad_rates(
         spark.createDataFrame(known + new, "host string, bad int")).collect()}
     assert all(rates[f"new.bad{i}.co.uk"] > 0.8 and rates[f"new.good{i}.co.uk"] < 0.2 for i in range(5))
+
+
+def shrunk(groups, prior):
+    """Posterior mean rate and prior strength of each group (bad, labelled), worked in plain Python."""
+    seen = {g: (bad, n, prior(g)) for g, (bad, n) in groups.items() if n}
+    off = sum(n * (bad / n - p) ** 2 / (p * (1 - p)) for bad, n, p in seen.values())
+    alike = (off - len(seen)) / max(sum(n - 1 for _, n, _ in seen.values()), 1)
+    strength = (1 - min(max(alike, 0.001), 0.999)) / min(max(alike, 0.001), 0.999)
+    return {g: (strength * prior(g) + bad) / (strength + n) for g, (bad, n) in groups.items()}, strength
+
+
+def test_host_rates_match_plain_python(spark):
+    rng = np.random.default_rng(7)
+    hosts = [f"h{i}.site{i % 9}.{('com', 'org', 'net')[i % 3]}" for i in range(60)]
+    rows = [(hosts[i], None if i % 4 == 0 else int(rng.random() < (i % 9) / 9)) for i in rng.integers(0, 60, 3000).tolist()]
+    rows += [("unseen.site1.org", None), ("", 1), ("localhost", None)]
+
+    def counted(key):
+        groups = {}
+        for name, bad in rows:
+            was = groups.get(key(name), (0, 0))
+            groups[key(name)] = (was[0] + (bad or 0), was[1] + (bad is not None))
+        return groups
+
+    def suffix(name):
+        return name.split(".")[-1]
+
+    total = [bad for _, bad in rows if bad is not None]
+    overall = (sum(total) + 1) / (len(total) + 2)
+    suffixes, _ = shrunk(counted(suffix), lambda _: overall)
+    domains, _ = shrunk(counted(lambda h: ".".join(h.split(".")[-2:])), lambda d: suffixes[suffix(d)])
+    rates, strength = shrunk(counted(str), lambda h: domains[".".join(h.split(".")[-2:])])
+    found = {r.host: r for r in url_reputation.host_bad_rates(spark.createDataFrame(rows, "host string, bad int")).collect()}
+    assert {h: r.rate for h, r in found.items()} == pytest.approx(rates)
+    for name, (_, n) in counted(str).items():
+        spread = (rates[name] * (1 - rates[name]) / (n + strength + 1)) ** 0.5
+        assert found[name].least_rate == pytest.approx(rates[name] - 1.645 * spread)

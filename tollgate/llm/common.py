@@ -27,14 +27,6 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def join_labels(docs: DataFrame, labels: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
-    """``docs`` left-joined with ``labels``, which has each ``doc_id`` once.
-
-    At most ``most_rows`` labels go to every task, so that no text is shuffled; more are joined by shuffle.
-    """
-    return docs.join(F.broadcast(labels) if labels.count() <= most_rows else labels, "doc_id", "left")
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of an edge list (``a``, ``b``) can reach.
 

@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tollgate.llm.common import join_labels, materialise
+from tollgate.llm.common import materialise
 from tollgate.operators.quantiles import kth_smallest
 
 BUCKETS = 10_000
@@ -64,7 +64,8 @@ def resample(docs: DataFrame, labels: DataFrame, share: float | None = None) ->
     labels = materialise(labels.groupBy("doc_id").agg(F.max("good").alias("good")))
     if share is None:
         share = labels.agg(F.avg("good")).first()[0] or 1.0
-    ratios = log_ratios(join_labels(docs.select("doc_id", "text"), labels).select("text", (F.col("good") == 1).alias("target")))
+    judged = docs.select("doc_id", "text").join(labels, "doc_id", "left")
+    ratios = log_ratios(judged.select("text", (F.col("good") == 1).alias("target")))
 
     @F.pandas_udf("double")
     def weight(texts: pd.Series) -> pd.Series:

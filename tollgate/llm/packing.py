@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -49,8 +49,7 @@ def pack(docs: DataFrame, capacity: int = 2048, rows_per_task: int = 8192, texts
             columns = list(zip(*placed[first:first + 4096]))
             row = columns.pop()
             if texts:
-                columns.append([_words_between(own[i], start, length, rows[i][3])
-                                for i, start, length in zip(row, columns[4], columns[5])])
+                columns.append(list(_piece_texts(own, zip(row, columns[4], columns[5]), [r[3] for r in rows])))
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                              names=[*COLUMNS, "text"][:len(columns)])
@@ -58,9 +57,19 @@ def pack(docs: DataFrame, capacity: int = 2048, rows_per_task: int = 8192, texts
     return items.repartition(tasks).mapInArrow(pack_task, SCHEMA + ", text string" * texts)
 
 
-def _words_between(text: str | None, start: int, length: int, total: int) -> str | None:
-    """``length`` words from ``start``, joined by single spaces; an uncut text stays as it is."""
-    return text if length == total else b" ".join(text.encode().split()[start:start + length]).decode()
+def _piece_texts(texts: list[str | None], pieces: Iterable[tuple[int, int, int]], totals: list[int]) -> Iterator[str | None]:
+    """The words of each piece (row, start, length), joined by single spaces; an uncut text stays as it is.
+
+    The pieces of one text follow one another, so that it is split into words once for all of them.
+    """
+    last, found = None, []
+    for row, start, length in pieces:
+        if length == totals[row]:
+            yield texts[row]
+            continue
+        if row != last:
+            last, found = row, texts[row].encode().split()
+        yield b" ".join(found[start:start + length]).decode()
 
 
 def best_fit(rows: list[tuple], capacity: int, first_bin: int = 0) -> list[tuple]:

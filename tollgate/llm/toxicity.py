@@ -21,7 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tollgate.llm.common import join_labels, materialise
+from tollgate.llm.common import materialise
 
 BUCKETS = 1 << 20
 DISCOUNT = 0.75
@@ -65,8 +65,8 @@ def train(docs: DataFrame, labelled: DataFrame, most_curve_docs: int = 20_000) -
                            .agg(F.max("toxic").cast("int").alias("toxic")))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     for_curve = (F.pmod(F.hash("doc_id"), F.lit(4)) == 0) & (draw < 4 * most_curve_docs / max(labelled.count(), 1))
-    texts = join_labels(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")),
-                        labelled.withColumn("for_curve", for_curve))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
+        labelled.withColumn("for_curve", for_curve), "doc_id", "left")
 
     counts = texts.select("text", F.when(~F.col("for_curve"), F.col("toxic")).alias("toxic")).mapInArrow(
         _count, "word long, docs long, toxic long, ordinary long")

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tollgate.llm.common import materialise
+
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 # Suffixes of two labels under which names are registered, by country: the common ones of the Public Suffix List.
 SHARED_SUFFIXES = tuple(f"{kind}.{country}" for country, kinds in {
@@ -51,7 +53,7 @@ def host_bad_rates(outcomes: DataFrame, confidence: float = 1.645) -> DataFrame:
     get the rate of their domain.
     """
     level = outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-    level = level.withColumns({"domain": registered_domain(F.col("host")), "suffix": F.substring_index("host", ".", -1)})
+    level = materialise(level.withColumns({"domain": registered_domain(F.col("host")), "suffix": F.substring_index("host", ".", -1)}))
     sums = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
     domains = level.groupBy("domain", "suffix").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
