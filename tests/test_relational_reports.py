@@ -150,6 +150,12 @@ def test_median_among_infinities(spark):
     assert found == values[:7]
 
 
+def test_rank_search_ends_among_the_smallest_doubles(spark):
+    values = [n * 5e-324 for n in range(1, 9)]
+    table = spark.createDataFrame([(v,) for v in values], "v double")
+    assert [quantiles.kth_smallest(table, "v", i, bins=4) for i in range(8)] == values
+
+
 def test_floored_means_are_exact(spark):
     from tollgate.operators import relational
 

@@ -119,6 +119,8 @@ def test_sample_hit_probability_example(spark):
     assert (got.n, got.m, got.probability) == (5, 2, 0.7)
     none = ops.sample_hit_probability(spark.createDataFrame(rows, TRIP_COLUMNS), k=6).collect()[0]
     assert none.probability is None
+    tie = spark.range(1600).selectExpr("1 PULocationID", "if(id = 0, 'Y', 'N') store_and_fwd_flag")
+    assert ops.sample_hit_probability(tie, k=2).first().probability == 0.0013  # 2 of 1600, exactly 0.00125
 
 
 def test_reports_prune_and_push_filters(spark, sf_dir):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 def _range_stats(values: DataFrame, lo: float, hi: float, bins: int) -> list:
     width = F.lit(hi / 2 - lo / 2)  # halves, as the full width may exceed the largest double
-    bin_id = F.when(width == 0, F.lit(0)).otherwise(
+    bin_id = F.when(width == 0, F.when(F.col("v") > lo, 1).otherwise(0)).otherwise(  # neighbours too small to halve
         F.least(F.floor((F.col("v") / 2 - F.lit(lo / 2)) / width * bins), F.lit(bins - 1)))
     return (values.where(F.col("v").between(lo, hi))
             .groupBy(bin_id.alias("b"))

@@ -355,4 +355,4 @@ def sample_hit_probability(trips: DataFrame, k: int = 2, group_col: str = "PULoc
     return counts.select(
         group_col, "n", "m",
         F.when(F.lit(k) > F.col("n"), F.lit(None).cast("double"))
-        .otherwise(F.round(1 - miss, 4)).alias("probability"))
+        .otherwise(F.round(F.round(1 - miss, 13), 4)).alias("probability"))  # drops the product's own rounding first
