@@ -2,18 +2,18 @@
 
 A fingerprint has 64 bits: a bit is set if more than half of the hashes of the text's
 word shingles set it. Two fingerprints that differ in at most four bits differ in at most
-one bit in one of three parts of the fingerprint. In each part, the codewords of a
-Hamming(15, 11) code, with the part's remaining bits free, are the anchors: every value
-lies within one bit of an anchor (the covering radius). If two values differ by one bit,
-both lie within two bits of an anchor, so each fingerprint is sent to every anchor within
-that distance and compared only with those it meets there. No pair is lost.
+one bit in one of three parts of the fingerprint. In each part, the codewords of the parity
+code, the values with an even number of set bits, are the anchors: every value lies within
+one bit of an anchor (the covering radius). If two values differ by one bit, one of them is
+an anchor and the other lies one bit from it, so each fingerprint is sent to every anchor
+within that distance and compared only with those it meets there. No pair is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, islice
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -24,10 +24,9 @@ from xxhash import xxh64_intdigest
 
 from tollgate.llm.common import connected_components, materialise
 
-CODED = 15
 PARTS = ((0, 21), (21, 21), (42, 22))
 MAX_DISTANCE = 4
-PAIRS_AT_ONCE = 1 << 21
+ROWS_AT_ONCE = 1 << 18
 SMALL_ANCHOR = 256
 BLOCK_PRINTS = 1 << 15
 
@@ -61,19 +60,14 @@ def simhash(text: str, shingle_words: int) -> int:
 
 
 def syndrome(value: int) -> int:
-    """The one-based position of the coded bit whose flip makes ``value`` a codeword, or 0."""
-    out = 0
-    for bit in range(CODED):
-        if value >> bit & 1:
-            out ^= bit + 1
-    return out
+    """0 if ``value`` is a codeword, or 1."""
+    return value.bit_count() % 2
 
 
 def anchor_masks(width: int) -> list[list[int]]:
-    """By syndrome: what to flip in a value of ``width`` bits to reach each anchor within two bits."""
-    flips = [0, *(1 << i for i in range(width)), *(1 << i | 1 << j for i, j in combinations(range(width), 2))]
-    masks: list[list[int]] = [[] for _ in range(CODED + 1)]
-    for flip in flips:
+    """By syndrome: what to flip in a value of ``width`` bits to reach each anchor within one bit."""
+    masks: list[list[int]] = [[], []]
+    for flip in [0, *(1 << i for i in range(width))]:
         masks[syndrome(flip)].append(flip)
     return masks
 
@@ -83,15 +77,15 @@ def _anchors(bits: Column) -> Column:
     found = []
     for number, (offset, width) in enumerate(PARTS):
         value = F.shiftrightunsigned(bits, offset).bitwiseAND(F.lit((1 << width) - 1))
-        position = F.lit(0)
-        for k in range(4):
-            checked = sum(1 << bit for bit in range(CODED) if (bit + 1) >> k & 1)
-            position = position + F.bit_count(value.bitwiseAND(F.lit(checked))) % 2 * (1 << k)
         table = F.array(*(F.array(*(F.lit(m + (number << 32)) for m in row)) for row in anchor_masks(width)))
-        found.append(F.transform(F.get(table, position), lambda m, v=value: m.bitwiseXOR(v)))
+        found.append(_flipped(value, F.get(table, F.bit_count(value) % 2)))
     return F.concat(*found)
 
 
+def _flipped(value: Column, masks: Column) -> Column:
+    return F.transform(masks, lambda mask: mask.bitwiseXOR(value))  # a second parameter would get the mask's index
+
+
 def split_crowds(prints: DataFrame, block_prints: int) -> DataFrame:
     """``meeting`` and ``bits``: the fingerprints (``bits``) sent to their anchors, crowded anchors in blocks.
 
@@ -103,7 +97,7 @@ def split_crowds(prints: DataFrame, block_prints: int) -> DataFrame:
     sent = prints.select(F.explode(_anchors(F.col("bits"))).alias("anchor"), "bits")
     crowds = sent.where(F.pmod(place, F.lit(16)) == 0).groupBy("anchor").agg(
         F.ceil(16 * F.count("*") / block_prints).alias("blocks")).where("blocks > 1")
-    crowds = F.broadcast(materialise(crowds))  # the code has about half a million anchors in all
+    crowds = F.broadcast(materialise(crowds))  # the code has about four million anchors in all
     own = F.pmod(F.shiftright(place, 4), F.col("blocks"))
     met = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.xxhash64(
         "anchor", F.least(own, other), F.greatest(own, other)))
@@ -121,15 +115,16 @@ def links(prints: DataFrame, max_distance: int = MAX_DISTANCE, block_prints: int
         raise ValueError(f"the anchors cover distances from 0 to {MAX_DISTANCE}")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.empty((2, 0), dtype=np.int64)
+        held, count = [np.empty((2, 0), dtype=np.int64)], 0
         for batch in batches:
-            rows = np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])
-            held = np.concatenate([held, rows], axis=1)
-            whole = np.searchsorted(held[0], held[0, -1]) if held.size else 0
-            if whole:
-                yield from near_pairs(held[0, :whole], held[1, :whole], max_distance)
-                held = held[:, whole:]
-        yield from near_pairs(held[0], held[1], max_distance)
+            held.append(np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()]))
+            count += len(batch)
+            if count >= ROWS_AT_ONCE:
+                rows = np.concatenate(held, axis=1)
+                whole = np.searchsorted(rows[0], rows[0, -1])
+                yield from near_pairs(rows[0, :whole], rows[1, :whole], max_distance)
+                held, count = [rows[:, whole:]], 0
+        yield from near_pairs(*np.concatenate(held, axis=1), max_distance)
 
     return (split_crowds(prints, block_prints).repartition("meeting").sortWithinPartitions("meeting")
             .mapInArrow(compare, "a long, b long").distinct())
@@ -145,17 +140,13 @@ def near_pairs(anchors: np.ndarray, bits: np.ndarray, max_distance: int) -> Iter
         yield from _spanning_edges(bits[start:start + size], max_distance)
     ends = np.repeat(starts + sizes, sizes)
     later = np.where(np.repeat(sizes, sizes) > SMALL_ANCHOR, 0, ends - np.arange(len(bits)) - 1)
-    total = np.cumsum(later)
-    first = 0
-    while first < len(bits):
-        last = max(first + 1, int(np.searchsorted(total, (total[first - 1] if first else 0) + PAIRS_AT_ONCE)))
-        own = later[first:last]
-        left = np.repeat(np.arange(first, first + len(own)), own)
-        right = left + 1 + np.arange(len(left)) - np.repeat(np.cumsum(own) - own, own)
-        near = np.bitwise_count((bits[left] ^ bits[right]).view(np.uint64)) <= max_distance
-        if near.any():
-            yield _edges(bits[left[near]], bits[right[near]])
-        first = last
+    step, left = 1, np.flatnonzero(later)
+    while len(left):  # each fingerprint with the next one at its anchor, then with the one after that, and so on
+        near = left[np.bitwise_count((bits[left] ^ bits[left + step]).view(np.uint64)) <= max_distance]
+        if len(near):
+            yield _edges(bits[near], bits[near + step])
+        step += 1
+        left = left[later[left] >= step]
 
 
 def _spanning_edges(bits: np.ndarray, max_distance: int) -> Iterator[pa.RecordBatch]:
