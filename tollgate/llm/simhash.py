@@ -12,8 +12,7 @@ within that distance and compared only with those it meets there. No pair is los
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
-from itertools import islice
+from itertools import islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -51,7 +50,7 @@ def simhash(text: str, shingle_words: int) -> int:
     if not found:
         return 0
     shingles = zip(*(found[i:] for i in range(shingle_words))) if len(found) > shingle_words else [found]
-    hashes = map(partial(xxh64_intdigest, seed=42), map(b" ".join, shingles))
+    hashes = map(xxh64_intdigest, map(b" ".join, shingles), repeat(42))
     counts, total = np.zeros(64, dtype=np.int64), 0
     while len(part := np.fromiter(islice(hashes, 1 << 16), dtype="<u8")):
         counts += np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
@@ -192,8 +191,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id."""
     first = near_duplicates(docs, shingle_words, max_distance).where("kept").select(
-        F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct()
-    keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "doc_id",
-                        F.xxhash64("text").alias("text_key"))
-    same = (keyed.text_key == first.kept_key) & keyed.doc_id.eqNullSafe(first.kept_id)
-    return keyed.join(first, same, "left_semi").dropDuplicates(["text_key", "doc_id"]).select("row.*")
+        F.struct("doc_id", "text_key").alias("place")).distinct()
+    place = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
+    # One key of one type serves the join and the removal of repeated rows, so texts are shuffled once.
+    keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+                        place.cast(first.schema["place"].dataType).alias("place"))
+    return keyed.join(first, "place", "left_semi").dropDuplicates(["place"]).select("row.*")
