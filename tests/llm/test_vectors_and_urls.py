@@ -57,6 +57,35 @@ def test_no_link_between_lists_of_unevenly_spread_vectors_is_missed(spark, monke
     assert [r.component_id for r in found] == group.tolist()
 
 
+def test_of_near_vectors_in_two_lists_one_visits_the_other():
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(600, 16))
+    unit = np.concatenate([base, base + rng.normal(size=base.shape) * 0.2])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    coder = embedding_dedup.Quantiser(unit, 20)
+    own, who, where = coder.visits(unit, (2 - 2 * 0.93) ** 0.5)
+    visited = np.zeros((len(unit), len(coder.lists)), dtype=bool)
+    visited[who, where] = True
+    near = unit @ unit.T >= 0.93
+    left, right = np.nonzero(near)
+    apart = own[left] != own[right]
+    assert apart.any() and visited[left, own[right]][~apart].all()
+    assert (visited[left, own[right]] ^ visited[right, own[left]])[apart].all()
+    for at in range(len(coder.lists)):
+        filed = np.flatnonzero(own == at)
+        assert coder.near(unit, *coder.bounds(unit[filed], at, 0.93), at)[near[:, filed]].all()
+
+
+def test_repeated_rows_are_copies_and_rows_without_an_id_link_with_nothing(spark):
+    one, other = [1.0, 0.0, 0.5], [0.0, 1.0, 0.0]
+    rows = [(1, one, 0), (1, one, 0), (2, one, 0), (3, [1.0, 0.01, 0.5], 0), (4, one, 1), (5, other, 0), (5, other, 0),
+            (None, one, 0)]
+    found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([
+        (1, 3, 1, True), (1, 3, 1, True), (2, 3, 1, False), (3, 3, 1, False), (4, 0, 4, True), (5, 1, 5, True), (5, 1, 5, True),
+        (None, 0, None, True)], key=str)
+
+
 def test_filing_vectors_in_many_lists_takes_little_memory():
     import tracemalloc
 

Near-duplicate vectors (op3_embedding_dedup): look at each pair of lists from one side

Symptom: Linking near-duplicate vectors took 1,786 CPU seconds per input GB, on a table of 51,282 vectors.
Evidence: Each vector was sent to every list within reach (511,715 copies, all written to disk before the shuffle), so pairs in two lists were compared twice. The lookup tables were read number by number, and their loose bound left most visitors for the exact comparison.
Fix: Of two lists that may hold neighbours, only one visits the other, and links count for both. Vectors are written once, with the lists they visit. Lookups copy whole rows, and an angular bound drops more pairs; the exact cosine still decides.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 298 -> 229 s, shuffle 0.67 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.16 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 105 -> 69 MB; at 6 GB of input CPU 5334 -> 1099 s, shuffle 50.97 -> 14.24 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 1.57 GB, longest task 81 -> 84 s, peak JVM execution memory of a task 287 -> 178 MB; with hot keys, at 0.6 GB of input CPU 266 -> 223 s, shuffle 0.41 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.14 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 70 -> 68 MB.

@@ -1,10 +1,10 @@
 """Near-duplicate embeddings by product quantisation.
 
 Unit vectors are filed in inverted lists by their nearest coarse centroid, and what is left of each after taking
-the centroid off is coded by subspace. A vector visits every list in which a neighbour may be filed, reads its
-distance to the codes there from lookup tables, and drops those that are too far even if the coding error lay
-in its favour. What remains is compared by the exact cosine. Only counts and a forest of links leave a list, so a
-group of n copies gives on the order of n rows, not n squared.
+the centroid off is coded by subspace. Of two lists that may hold neighbours, the vectors of one visit the other. A
+visitor reads its products with the codes there from lookup tables, and drops those that are too far even if the
+coding error lay in its favour. What remains is compared by the exact cosine. Only counts and a forest of links leave
+a list, so a group of n copies gives on the order of n rows, not n squared.
 """
 
 from __future__ import annotations
@@ -69,27 +69,45 @@ class Quantiser:
     def decoded(self, codes: np.ndarray, at: int) -> np.ndarray:
         return self.lists[at] + np.concatenate([b[c] for b, c in zip(self.books, codes.T)], axis=1)
 
-    def near(self, visitors: np.ndarray, unit: np.ndarray, at: int, reach: float) -> np.ndarray:
-        """Which (visitor, filed vector) pairs may lie within ``reach``, by table lookups; never misses one."""
+    def bounds(self, unit: np.ndarray, at: int, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+        """Codes of vectors filed in list ``at``, and the least product of each with a unit vector near it.
+
+        By the triangle inequality for angles, a near vector is no farther from the code than the filed vector is, plus
+        the angle of ``least_cosine``.
+        """
         codes = self.encode(unit, at)
         known = self.decoded(codes, at)
-        error = np.linalg.norm(unit - known, axis=1)
-        product = np.repeat((visitors @ self.lists[at])[:, None], len(unit), axis=1)
+        length = np.linalg.norm(known, axis=1)
+        cosine = (known * unit).sum(axis=1) / np.maximum(length, np.finfo(float).tiny)
+        angle = np.arccos(np.clip(cosine, -1, 1)) + math.acos(max(-1.0, min(1.0, least_cosine)))
+        return codes, length * np.cos(np.minimum(angle, np.pi)) - 1e-5  # more than the rounding of single precision
+
+    def near(self, visitors: np.ndarray, codes: np.ndarray, least: np.ndarray, at: int) -> np.ndarray:
+        """Which (visitor, filed vector) pairs may be near, by table lookups in the ``bounds`` of a list; never misses one."""
+        product = np.repeat((visitors @ self.lists[at]).astype(np.float32)[None], len(codes), axis=0)
         for part, book, code in zip(self.parts, self.books, codes.T):
-            product += (visitors[:, part] @ book.T)[:, code]
-        return 1 + (known ** 2).sum(axis=1) - 2 * product <= (reach + error) ** 2 + 1e-9
+            product += (book @ visitors[:, part].T).astype(np.float32)[code]  # a row for each code, so whole rows are copied
+        return (product >= least[:, None]).T
+
+    @cached_property
+    def turns(self) -> np.ndarray:
+        """Whether vectors of one list visit another: their own always, and of two lists one the other, evenly dealt."""
+        order = np.arange(len(self.lists))
+        apart = order - order[:, None]
+        return (apart > 0) == (apart % 2 == 1)
 
     def visits(self, unit: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The list of each vector, and the (vector, list) pairs to look in.
 
         A neighbour within ``reach`` is filed in another list only if it lies beyond the plane halfway between both
-        centroids, so lists behind planes farther than ``reach`` are left out.
+        centroids, so lists behind planes farther than ``reach`` are left out. That holds from both sides, so one visits.
         """
         own = nearest_centre(unit, self.lists)
         half = (self.lists ** 2).sum(axis=1) / 2
         score = unit @ self.lists.T - half
         best = score[np.arange(len(unit)), own]
-        return own, *np.nonzero(best[:, None] - score <= reach * self.gaps[own] + 1e-7)   # more than any rounding
+        within = best[:, None] - score <= reach * self.gaps[own] + 1e-7  # more than any rounding
+        return own, *np.nonzero(within & self.turns[own])
 
 
 def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
@@ -141,35 +159,36 @@ def _links(classes: DataFrame, total: int, labels: int, least_cosine: float) ->
         for batch in batches:
             for part in (batch.slice(i, 2048) for i in range(0, len(batch), 2048)):
                 own, who, where = coder.visits(_unit(matrix(pa.chunked_array([part.column("embedding")]))), reach)
-                visits = part.take(pa.array(who))
-                yield pa.RecordBatch.from_arrays([*visits.columns, pa.array(where), pa.array(own[who] == where)],
-                                                 names=[*part.schema.names, "list", "home"])
+                ends = np.searchsorted(who, np.arange(len(part) + 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(own), pa.ListArray.from_arrays(ends, where)],
+                                                 names=[*part.schema.names, "home", "visits"])
 
-    filed = classes.select("class", "members", "label", "embedding").mapInArrow(
+    filed = materialise(classes.select("class", "members", "label", "embedding").mapInArrow(
         file, f"class long, members long, label {dict(classes.dtypes)['label']}, "
-              f"embedding {dict(classes.dtypes)['embedding']}, list long, home boolean")
-    filed = materialise(filed)
+              f"embedding {dict(classes.dtypes)['embedding']}, home long, visits array<long>"))
 
     # Long lists are cut into blocks, so that no task holds more than a block of visitors and one of filed vectors.
-    sizes = filed.groupBy("label", "list").agg(
-        F.ceil(F.count_if("home") / BLOCK_ROWS).alias("filed"), F.ceil(F.count("*") / BLOCK_ROWS).alias("visiting"))
-    blocks = filed.join(sizes.where("filed > 0"), ["label", "list"])
+    visits = filed.withColumn("list", F.explode("visits")).withColumn("at_home", F.col("home") == F.col("list"))
+    sizes = visits.groupBy("label", "list").agg(
+        F.ceil(F.count_if("at_home") / BLOCK_ROWS).alias("filed"), F.ceil(F.count("*") / BLOCK_ROWS).alias("visiting"))
+    sizes = sizes.where("filed > 0")
     place = F.xxhash64("class")
-    visiting = blocks.select("*", F.pmod(place, "visiting").alias("v"), F.explode(F.expr("sequence(0, filed - 1)")).alias("f"))
-    at_home = blocks.where("home").select(
-        "*", F.pmod(place, "filed").alias("f"), F.explode(F.expr("sequence(0, visiting - 1)")).alias("v"))
     keys, columns = ["label", "list", "v", "f"], ["class", "members", "embedding"]
+    visiting = visits.join(sizes, ["label", "list"]).select(
+        "label", "list", F.pmod(place, "visiting").alias("v"), F.explode(F.expr("sequence(0, filed - 1)")).alias("f"),
+        *columns, "at_home")
+    at_home = filed.withColumnRenamed("home", "list").join(sizes, ["label", "list"]).select(
+        "label", "list", F.explode(F.expr("sequence(0, visiting - 1)")).alias("v"), F.pmod(place, "filed").alias("f"), *columns)
 
     def compare(key: tuple, visitors: pa.Table, filed: pa.Table) -> pa.Table:
         out = [np.zeros(0, dtype=np.int64)] * 3
         if len(visitors) and len(filed):
-            out = near_classes(coder, key[1].as_py(), *(
-                (t["class"].to_numpy(), t["members"].to_numpy(), _unit(matrix(t["embedding"]))) for t in (visitors, filed)),
-                reach, least_cosine)
+            sides = [(t["class"].to_numpy(), t["members"].to_numpy(), _unit(matrix(t["embedding"]))) for t in (visitors, filed)]
+            out = near_classes(coder, key[1].as_py(), *sides, visitors["at_home"].to_numpy(), least_cosine)
         return pa.table([pa.array(c) for c in out], names=["class", "links", "root"])
 
-    return visiting.select(*keys, *columns).groupBy(*keys).cogroup(
-        at_home.select(*(F.col(c).alias(c) for c in keys + columns)).groupBy(*keys)).applyInArrow(compare, "class long, links long, root long")
+    at_home = at_home.select(*(F.col(c).alias(c) for c in keys + columns))  # or both sides would share columns
+    return visiting.groupBy(*keys).cogroup(at_home.groupBy(*keys)).applyInArrow(compare, "class long, links long, root long")
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -177,29 +196,39 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def near_classes(coder: Quantiser, at: int, visitors: tuple, filed: tuple, reach: float,
+def near_classes(coder: Quantiser, at: int, visitors: tuple, filed: tuple, at_home: np.ndarray,
                  least_cosine: float) -> list[np.ndarray]:
-    """Links between visitors and vectors filed in list ``at``; both are (class, members, unit vectors)."""
-    ids, _, unit = visitors
-    filed_ids, members, filed_unit = filed
+    """Links between visitors and vectors filed in list ``at``; both are (class, members, unit vectors).
+
+    Vectors ``at_home`` in the list visit one another, so each counts its own links. Others are not visited in turn, so
+    their links count for both sides.
+    """
+    ids, visiting_members, unit = visitors
+    filed_ids, filed_members, filed_unit = filed
+    codes, least = coder.bounds(filed_unit, at, least_cosine)
     hit = np.zeros((len(ids), len(filed_ids)), dtype=bool)
+    links, back = np.zeros(len(ids)), np.zeros(len(filed_ids))
+    counted, counted_back = filed_members.astype(np.float64), np.where(at_home, 0.0, visiting_members)
     for first in range(0, len(ids), 512):
         own = slice(first, first + 512)
-        near = coder.near(unit[own], filed_unit, at, reach)
+        near = coder.near(unit[own], codes, least, at)
         rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
         hit[np.ix_(first + rows, columns)] = unit[own][rows] @ filed_unit[columns].T >= least_cosine
-    hit |= ids[:, None] == filed_ids  # a class is near itself, however its product rounds
-    links = hit @ members.astype(np.float64)
+        hit[own] |= ids[own, None] == filed_ids  # a class is near itself, however its product rounds
+        links[own] = hit[own] @ counted
+        back += counted_back[own] @ hit[own]
     rows, columns = np.flatnonzero(hit.any(axis=1)), np.flatnonzero(hit.any(axis=0))
     hit = hit[np.ix_(rows, columns)]
-    left, far = ids[rows].copy(), np.iinfo(np.int64).max
+    left, right = ids[rows], filed_ids[columns]
     while len(left):
-        right = np.array([left[hit[:, c]].min() for c in range(hit.shape[1])])
-        new = np.minimum(left, [right[h].min(initial=far) for h in hit])
+        order = np.argsort(left)
+        right = left[order][hit[order].argmax(axis=0)]  # the first hit is the smallest
+        order = np.argsort(right)
+        new = np.minimum(left, right[order][hit[:, order].argmax(axis=1)])
         if (new == left).all():
             break
         left = new
-    right = right if len(rows) else filed_ids[columns]
-    return [np.concatenate([ids[rows], filed_ids[columns]]),
-            np.concatenate([links[rows].astype(np.int64), np.zeros(len(columns), dtype=np.int64)]),
-            np.concatenate([left, right])]
+    told = (back[columns] > 0) | (right != filed_ids[columns])  # the rest say nothing new
+    return [np.concatenate([ids[rows], filed_ids[columns][told]]),
+            np.concatenate([links[rows], back[columns][told]]).astype(np.int64),
+            np.concatenate([left, right[told]])]
