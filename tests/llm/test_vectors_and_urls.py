@@ -86,6 +86,17 @@ def test_repeated_rows_are_copies_and_rows_without_an_id_link_with_nothing(spark
         (None, 0, None, True)], key=str)
 
 
+def test_list_sizes_join_without_shuffling_vectors(spark):
+    rows = [(i, 1, 0, p.tolist()) for i, p in enumerate(np.random.default_rng(4).normal(size=(2000, 32)))]
+    classes = spark.createDataFrame(rows, "class long, members long, label int, embedding array<float>")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")  # more than the sizes, less than the vectors
+    try:
+        plan = embedding_dedup._links(classes, 2000, 1, 0.93)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_filing_vectors_in_many_lists_takes_little_memory():
     import tracemalloc
 

Near-duplicate vectors (op3_embedding_dedup): join list sizes without shuffling vectors

Symptom: The copies of vectors sent to lists were shuffled twice, 191 MB in all for a table of 0.02 GB.
Evidence: Spark could not tell how small the table of list sizes is, so it planned a sort-merge join and shuffled every copy for it, then again for the comparison.
Fix: The sizes are written first. Spark then knows how large they are, and broadcasts them while they are below its usual limit.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 298 -> 229 s, shuffle 0.67 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.16 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 105 -> 69 MB; at 6 GB of input CPU 5334 -> 1099 s, shuffle 50.97 -> 14.24 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 1.57 GB, longest task 81 -> 84 s, peak JVM execution memory of a task 287 -> 178 MB; with hot keys, at 0.6 GB of input CPU 266 -> 223 s, shuffle 0.41 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.14 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 70 -> 68 MB.

@@ -171,7 +171,7 @@ def _links(classes: DataFrame, total: int, labels: int, least_cosine: float) ->
     visits = filed.withColumn("list", F.explode("visits")).withColumn("at_home", F.col("home") == F.col("list"))
     sizes = visits.groupBy("label", "list").agg(
         F.ceil(F.count_if("at_home") / BLOCK_ROWS).alias("filed"), F.ceil(F.count("*") / BLOCK_ROWS).alias("visiting"))
-    sizes = sizes.where("filed > 0")
+    sizes = materialise(sizes.where("filed > 0"))  # a small table, once its size is known, joins without shuffling vectors
     place = F.xxhash64("class")
     keys, columns = ["label", "list", "v", "f"], ["class", "members", "embedding"]
     visiting = visits.join(sizes, ["label", "list"]).select(
